@@ -2,51 +2,67 @@
 
 A :class:`CleanLayer` reads the raw tables of a folder and exposes the clean
 tables as DataFrames.  The expensive shared ones (client-name mapping,
-clean sell-in and sell-out, reporting rows, monthly summary) are persisted
-the first time they are used, so every report of a session reuses them
-instead of re-reading and re-resolving the raw files.  Persisted blocks lost
-with an executor are recomputed from their lineage.
+clean sell-in and sell-out, reporting rows, monthly summary) are written
+once as Parquet tables under the session's checkpoint folder (the shared
+location named by ``spark.checkpoint.dir``) and read back, so every report
+of a session reuses them: the raw files are standardised and resolved once,
+the reports plan against short lineages with Parquet statistics, pushdown
+and month-partition pruning, and a lost executor costs a re-read, not a
+recomputation of the whole chain.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendero.operators import clean, inventory, resolve
+from tendero.session import scratch_path
 from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS, read_raw
 
 
 class CleanLayer:
     """Clean tables derived from the raw tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, persist: bool = True):
+    # Tables written partitioned by month (reports filter on month ranges).
+    MONTH_PARTITIONED = {"sellin": "mes", "sellout": "mes", "summary": "mes"}
+
+    def __init__(self, spark: SparkSession, root: str, materialise: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.persist = persist
+        self.materialise = materialise
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
+        self._folder: str | None = None
 
     # -- helpers -----------------------------------------------------------
     def _keep(self, name: str, build) -> DataFrame:
+        """Build a shared table once: write it as Parquet and read it back."""
         with self._lock:
             if name not in self._frames:
                 df = build()
-                if self.persist:
-                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                if self.materialise:
+                    if self._folder is None:
+                        self._folder = scratch_path(self.spark, "layer")
+                    path = f"{self._folder}/{name}"
+                    writer = df.write.mode("errorifexists")
+                    part = self.MONTH_PARTITIONED.get(name)
+                    if part:
+                        writer = writer.partitionBy(part)
+                    writer.parquet(path)
+                    df = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
                 self._frames[name] = df
             return self._frames[name]
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
-    def unpersist(self) -> None:
-        for df in self._frames.values():
-            df.unpersist()
-        self._frames.clear()
+    @property
+    def folder(self) -> str | None:
+        """Where this layer's shared tables were written (None before the first)."""
+        return self._folder
 
     # -- masters -----------------------------------------------------------
     @property
