@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import budget as budget_ops
-from tendero.operators import clean, inventory, reports
+from tendero.operators import clean, inventory, market, quality, reports
 from tendero.plans import filters
 from tendero.plans.layer import layer_for
+from tendero.sources.raw import SALES_LAYOUTS
 
 
 # -- clean layer ------------------------------------------------------------
@@ -246,3 +247,145 @@ def budget_contribution_by_product(spark: SparkSession, root: str,
     layer = layer_for(spark, root)
     return budget_ops.budget_contribution_by_product(layer.reporting, layer.budget,
                                                      layer.products, categorias)
+
+
+# -- market -----------------------------------------------------------------
+def _panel(spark: SparkSession, root: str) -> DataFrame:
+    return layer_for(spark, root).raw("market_panel")
+
+
+def share_rank_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Top and bottom three channel-category segments by mean company share."""
+    return market.share_rank_segment(_panel(spark, root))
+
+
+def share_rank_month(spark: SparkSession, root: str) -> DataFrame:
+    """Top and bottom three month-channel-category cells by rounded share."""
+    return market.share_rank_month(_panel(spark, root))
+
+
+def market_share_long(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean shares of the company, competitors and the rest (long form)."""
+    return market.market_share_long(_panel(spark, root))
+
+
+def market_history(spark: SparkSession, root: str, canal: str | None = None,
+                   categoria: str | None = None) -> DataFrame:
+    """Monthly market volume and value, and volume per player."""
+    return market.market_history(_panel(spark, root), canal, categoria)
+
+
+def market_lags(spark: SparkSession, root: str, canal: str | None = None,
+                categoria: str | None = None) -> DataFrame:
+    """Monthly market volume with its three previous months."""
+    return market.market_lags(market_history(spark, root, canal, categoria))
+
+
+def ar3_fit(spark: SparkSession, root: str, canal: str | None = None,
+            categoria: str | None = None) -> DataFrame:
+    """Least-squares AR(3) fit of monthly market volume."""
+    return market.ar3_fit(market_lags(spark, root, canal, categoria))
+
+
+def market_forecast(spark: SparkSession, root: str, canal: str | None = None,
+                    categoria: str | None = None) -> DataFrame:
+    """Six-month market forecast split into company and competitor volumes."""
+    return market.market_forecast(market_history(spark, root, canal, categoria))
+
+
+def segment_market_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The six-month forecast for every channel-category segment at once."""
+    return market.market_forecast(market.segment_history(_panel(spark, root)),
+                                  keys=["canal", "categoria"])
+
+
+def market_history_and_forecast(spark: SparkSession, root: str, canal: str | None = None,
+                                categoria: str | None = None) -> DataFrame:
+    """History and forecast of market and player volumes as one series."""
+    history = market_history(spark, root, canal, categoria)
+    return market.market_history_and_forecast(history, market.market_forecast(history))
+
+
+# -- quality ----------------------------------------------------------------
+RAW_TABLES = ("client_master", "product_master", "opening_stock", "sales_budget", "market_panel",
+              "sellin_a", "sellin_b", "sellin_c", "sellout_a", "sellout_b")
+SALES_MEASURES = ["unidades_vendidas", "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta"]
+
+
+def null_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per column and repeated rows per table over the raw inputs."""
+    layer = layer_for(spark, root)
+    return quality.null_duplicate_report({t: layer.raw(t) for t in RAW_TABLES})
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, distinct values, mode and exact numeric summary of the clean tables."""
+    layer = layer_for(spark, root)
+    return quality.column_profile({"sell_in": layer.sellin, "sell_out": layer.sellout,
+                                   "clientes": layer.clients_clean,
+                                   "productos": layer.raw("product_master"),
+                                   "inventario_inicial": layer.opening})
+
+
+def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct counts and quartiles of the sales measures."""
+    layer = layer_for(spark, root)
+    return quality.approx_column_profile({"sell_in": layer.sellin, "sell_out": layer.sellout},
+                                         SALES_MEASURES)
+
+
+def units_boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of units per line for each flow."""
+    layer = layer_for(spark, root)
+    return quality.units_boxplot_stats(
+        quality.flow_values(layer.sellin, layer.sellout, "unidades_vendidas"))
+
+
+def value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Line value in 40 equal-width bins per flow."""
+    layer = layer_for(spark, root)
+    return quality.value_histogram(quality.flow_values(layer.sellin, layer.sellout, "valor_venta"))
+
+
+def value_kde(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel density of line value on a 200-point grid per flow."""
+    layer = layer_for(spark, root)
+    return quality.value_kde(quality.flow_values(layer.sellin, layer.sellout, "valor_venta"))
+
+
+def kilos_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against derived kilos per flow and file tag."""
+    layer = layer_for(spark, root)
+    return quality.kilos_reconciliation(layer.sellin, layer.sellout)
+
+
+def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows dated outside their file's period, by layout and month."""
+    layer = layer_for(spark, root)
+    return quality.late_rows_report({l.table: layer.raw(l.table) for l in SALES_LAYOUTS},
+                                    SALES_LAYOUTS)
+
+
+def unresolved_client_names(spark: SparkSession, root: str) -> DataFrame:
+    """Raw client texts no rule resolved, with the rows that carry them."""
+    layer = layer_for(spark, root)
+    return quality.unresolved_client_names(layer.sales_std, layer.client_mapping)
+
+
+def sales_validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sales layout: rows, repeats and defect counts."""
+    layer = layer_for(spark, root)
+    return quality.sales_validation_summary(
+        {l.table: layer.raw(l.table) for l in SALES_LAYOUTS}, SALES_LAYOUTS,
+        layer.client_mapping, layer.products)
+
+
+def approx_active_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct clients and lines per month and product in sell-out."""
+    return quality.approx_active_clients(layer_for(spark, root).sellout)
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, p90 and p99 of sell-out line value per category."""
+    layer = layer_for(spark, root)
+    return quality.approx_value_quantiles(layer.sellout, layer.products)
