@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import budget as budget_ops
 from tendero.operators import clean, inventory, market, quality, reports
-from tendero.plans import filters
+from tendero.plans import filters, jobs
 from tendero.plans.layer import layer_for
 from tendero.sources.raw import SALES_LAYOUTS
 
@@ -389,3 +389,33 @@ def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of sell-out line value per category."""
     layer = layer_for(spark, root)
     return quality.approx_value_quantiles(layer.sellout, layer.products)
+
+
+# -- jobs -------------------------------------------------------------------
+def build_clean_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the whole clean layer and the monthly summary; one row per table written."""
+    return jobs.build_clean_layer(spark, root, out)
+
+
+def export_text_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the clean layer as eight headed CSV folders; one row per folder."""
+    return jobs.export_text_layer(spark, root, out)
+
+
+def inventory_month_close(spark: SparkSession, root: str, store: str | None = None,
+                          stop_after: int | None = None) -> DataFrame:
+    """Close the inventory month by month into a restartable store."""
+    return jobs.inventory_month_close(spark, root, store, stop_after)
+
+
+def incremental_file_load(spark: SparkSession, root: str, store: str | None = None,
+                          files_per_batch: int | None = None,
+                          stop_after: int | None = None) -> DataFrame:
+    """Load delivery files by name into file-keyed clean tables; re-loads replace."""
+    return jobs.incremental_file_load(spark, root, store, files_per_batch, stop_after)
+
+
+def dashboard_refresh(spark: SparkSession, root: str,
+                      spec: filters.FilterSpec | None = None) -> DataFrame:
+    """Recompute every dashboard report for one filter setting; rows per report."""
+    return jobs.dashboard_refresh(spark, root, spec)

@@ -25,6 +25,8 @@ that satisfies a rule is lost, and every candidate is verified.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,14 +105,15 @@ def substring_matches(values: DataFrame, names: DataFrame) -> DataFrame:
     inside_name = (value_keys.join(master_grams, value_keys.key == master_grams.gram)
                    .where(F.col("name").contains(F.col("norm")))
                    .select("raw_value", "min_id"))
-    # an empty master name is contained in every value
-    empty = names.where(F.length("name") == 0)
+    # an empty master name is contained in every value: one aggregated row
+    empty_id = (names.where(F.length("name") == 0).agg(F.min("min_id").alias("e"))
+                .withColumn("__k", F.lit(1)))
     matched = inside_value.unionByName(inside_name).groupBy("raw_value").agg(
         F.min("min_id").alias("sub_id"))
-    empty_id = empty.agg(F.min("min_id").alias("e")).select("e")
-    return (values.select("raw_value")
+    return (values.select("raw_value", F.lit(1).alias("__k"))
             .join(matched, "raw_value", "left")
-            .withColumn("sub_id", F.least("sub_id", empty_id.scalar()))
+            .join(F.broadcast(empty_id), "__k", "left")
+            .select("raw_value", F.least("sub_id", "e").alias("sub_id"))
             .where(F.col("sub_id").isNotNull()))
 
 
@@ -147,25 +150,32 @@ def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
         "raw_value", "sim_id", "score")
 
 
-def resolve_client_texts(raw_values: DataFrame, clients: DataFrame) -> DataFrame:
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
+def resolve_client_texts(raw_values: DataFrame, clients: DataFrame,
+                         pin: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
     """Map each distinct raw client text to (raw_value, cliente_id, rule).
 
     ``raw_values`` has one column ``raw_value`` (duplicates allowed);
-    ``clients`` is the client master (cliente_id, cliente, ...).
+    ``clients`` is the client master (cliente_id, cliente, ...).  ``pin``
+    materialises the small intermediate results each later rule reads
+    (a checkpoint, for instance), keeping every plan short.
     """
-    values = (raw_values.where(F.col("raw_value").isNotNull()).distinct()
-              .withColumn("norm", normalise_name(F.col("raw_value"))))
+    values = pin(raw_values.where(F.col("raw_value").isNotNull()).distinct()
+                 .withColumn("norm", normalise_name(F.col("raw_value"))))
     null_rule = is_null_token(F.col("raw_value"))
     code_rule = F.col("norm").rlike(CLIENT_CODE_PATTERN)
-    names = master_names(clients)
+    names = pin(master_names(clients))
 
     pending = values.where(~null_rule & ~code_rule)
-    exact = (pending.join(names, pending.norm == names.name)
-             .select("raw_value", F.col("max_id").alias("exact_id")))
+    exact = pin(pending.join(names, pending.norm == names.name)
+                .select("raw_value", F.col("max_id").alias("exact_id")))
     after_exact = pending.join(exact, "raw_value", "left_anti")
-    sub = substring_matches(after_exact, names)
+    sub = pin(substring_matches(after_exact, names))
     after_sub = after_exact.join(sub, "raw_value", "left_anti")
-    sim = similar_matches(after_sub, names).select("raw_value", "sim_id")
+    sim = pin(similar_matches(after_sub, names).select("raw_value", "sim_id"))
 
     joined = (values.join(exact, "raw_value", "left").join(sub, "raw_value", "left")
               .join(sim, "raw_value", "left"))

@@ -36,6 +36,7 @@ class CleanLayer:
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
         self._folder: str | None = None
+        self._pins = 0
 
     # -- helpers -----------------------------------------------------------
     def _keep(self, name: str, build) -> DataFrame:
@@ -56,6 +57,15 @@ class CleanLayer:
                 self._frames[name] = df
             return self._frames[name]
 
+    def _pin(self, df: DataFrame) -> DataFrame:
+        """Write a small intermediate result once and read it back (short lineage)."""
+        if not self.materialise:
+            return df
+        with self._lock:
+            self._pins += 1
+            name = f"step{self._pins}"
+        return self._keep(name, lambda: df)
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
@@ -94,7 +104,7 @@ class CleanLayer:
         def build():
             texts = self._keep("client_texts", lambda: self.sales_std.select(
                 F.col("cliente_texto").alias("raw_value")).distinct())
-            return resolve.resolve_client_texts(texts, self.raw("client_master"))
+            return resolve.resolve_client_texts(texts, self.raw("client_master"), self._pin)
         return self._keep("client_mapping", build)
 
     @property
