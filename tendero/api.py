@@ -17,6 +17,7 @@ from tendero.operators import clean, inventory, market, quality, reports
 from tendero.plans import filters, jobs
 from tendero.plans.layer import layer_for
 from tendero.sources.raw import SALES_LAYOUTS
+from tendero.streaming import ingest
 
 
 # -- clean layer ------------------------------------------------------------
@@ -419,3 +420,19 @@ def dashboard_refresh(spark: SparkSession, root: str,
                       spec: filters.FilterSpec | None = None) -> DataFrame:
     """Recompute every dashboard report for one filter setting; rows per report."""
     return jobs.dashboard_refresh(spark, root, spec)
+
+
+# -- streams ----------------------------------------------------------------
+def sellout_stream_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Stream the sell-out files into the clean sell-out table (exactly once)."""
+    return ingest.sellout_stream_ingest(spark, root, store)
+
+
+def stream_running_stock(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Per-pair stock kept current as sell-in and sell-out files stream in."""
+    return ingest.stream_running_stock(spark, root, store)
+
+
+def stream_daily_sellin(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Daily sell-in per client kept current as invoice files stream in."""
+    return ingest.stream_daily_sellin(spark, root, store)
