@@ -206,3 +206,32 @@ def reporting_rows(sellin: DataFrame, sellout: DataFrame, clients: DataFrame,
     for column, label in MISSING_LABELS.items():
         out = out.withColumn(column, F.coalesce(F.col(column), F.lit(label)))
     return out.select(*REPORTING_COLUMNS)
+
+
+# Reference SQL (DuckDB, raw tables as views) for the cleaned masters and budget.
+CLEAN_CLIENT_MASTER_SQL = """
+SELECT DISTINCT cliente_id, cliente, canal, regional,
+       CASE WHEN regional = 'Occidente' THEN 'Valle del Cauca' ELSE zona END AS zona,
+       ciudad, formato_cliente
+FROM (SELECT DISTINCT * FROM client_master)
+"""
+
+OPENING_STOCK_CLEAN_SQL = """
+SELECT o.fecha_corte, o.cliente_id, o.sku,
+       CAST(sum(o.unidades_inventario) AS BIGINT) AS unidades_inventario,
+       sum(o.kilos_inventario) AS kilos_inventario,
+       sum(CAST(round_even(CAST(o.unidades_inventario AS DECIMAL(24,8))
+                           * CAST(p.peso_kg AS DECIMAL(24,8)), 2) AS DOUBLE)) AS kilos_calculados
+FROM (SELECT DISTINCT * FROM opening_stock) o
+LEFT JOIN (SELECT sku, max(peso_kg) AS peso_kg FROM product_master GROUP BY sku) p
+  ON o.sku = p.sku
+GROUP BY o.fecha_corte, o.cliente_id, o.sku
+"""
+
+STANDARDIZE_BUDGET_SQL = """
+SELECT CAST(try_strptime(substr(b.mes, 1, 7), '%Y-%m') AS DATE) AS mes, c.cliente_id,
+       upper(trim(b.categoria)) AS categoria, b.valor_presupuesto, b.kilos_presupuesto
+FROM sales_budget b
+LEFT JOIN (SELECT cliente, max(cliente_id) AS cliente_id FROM client_master
+           WHERE cliente IS NOT NULL GROUP BY cliente) c ON b.cliente = c.cliente
+"""

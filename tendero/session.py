@@ -40,17 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting points at storage every executor can reach and
-    is left as it is.  Only when it is unset (a laptop or a test run) a fresh
+    is used as it is.  Only when it is unset (a laptop or a test run) a fresh
     folder is created and registered as the checkpoint directory.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="tendero-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        current = sc.getCheckpointDir()
+        root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="tendero-ckpt-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
