@@ -36,10 +36,6 @@ from tendero.functions.text import CLIENT_CODE_PATTERN, is_null_token, normalise
 SIMILARITY_CUTOFF = 0.65
 # Gram length of the substring index.
 QGRAM = 3
-# Lower bound of common characters over a string's length for a pair that
-# reaches the cutoff: C >= cutoff/2 * (la + lb) and lb >= C give
-# C >= (cutoff/2) / (1 - cutoff/2) * la.  Slightly loosened for rounding.
-_OVERLAP_SHARE = (SIMILARITY_CUTOFF / 2) / (1 - SIMILARITY_CUTOFF / 2) - 1e-6
 
 
 def _grams(s: Column) -> Column:
@@ -117,33 +113,86 @@ def substring_matches(values: DataFrame, names: DataFrame) -> DataFrame:
             .where(F.col("sub_id").isNotNull()))
 
 
+def _overlap_share(cutoff: Column | float) -> Column:
+    """Least share of a string's characters a pair reaching ``cutoff`` must share.
+
+    C >= cutoff/2 * (la + lb) and lb >= C give C >= (cutoff/2)/(1 - cutoff/2) * la.
+    Slightly loosened for rounding.
+    """
+    c = cutoff if isinstance(cutoff, Column) else F.lit(cutoff)
+    return (c / 2) / (1 - c / 2) - F.lit(1e-6)
+
+
 def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
     """Best similar master name (ratio >= cutoff, ties to the larger name).
 
     ``values``: (raw_value, norm).  Returns (raw_value, sim_id, score).
+
+    Exact in two passes.  A seed pass scores the masters that share one of
+    the value's rarest 3-grams (cheap, and it nearly always finds the name a
+    variant came from).  Its best score s raises the value's own bar: any
+    better or tied master must share at least (s/2)/(1-s/2) of the value's
+    characters, so only the value's few rarest characters need to meet the
+    masters' prefixes in the candidate join.  Values without a seed above
+    the cutoff keep the cutoff as their bar.
     """
+    spark = values.sparkSession
+    spread = spark.sparkContext.defaultParallelism * 4
     vals = values.select("raw_value", F.col("norm").alias("s"))
     mast = names.select(F.col("name").alias("s"), "max_id")
+
+    def score(pairs: DataFrame) -> DataFrame:
+        la, lb = F.length("name"), F.length("norm")
+        common = F.size(F.array_intersect(_char_tokens(F.col("name")),
+                                          _char_tokens(F.col("norm"))))
+        bound = 2 * common >= (la + lb) * (SIMILARITY_CUTOFF - 1e-9)
+        return (pairs.where(bound).repartition(spread, "raw_value", "name")
+                .withColumn("score", similarity_ratio(F.col("name"), F.col("norm")))
+                .where(F.col("score") >= SIMILARITY_CUTOFF))
+
+    # seed pass: masters sharing one of the value's three rarest 3-grams
+    grams3 = (mast.select(F.col("s").alias("name"),
+                          F.explode(F.array_distinct(_grams(F.col("s")))).alias("gram"))
+              .where(F.length("gram") == QGRAM))
+    freq = grams3.groupBy("gram").agg(F.count("*").alias("freq"))
+    vgrams = (vals.select("raw_value", F.col("s").alias("norm"),
+                          F.explode(F.array_distinct(_grams(F.col("s")))).alias("gram"))
+              .where(F.length("gram") == QGRAM).join(freq, "gram"))
+    rare = vgrams.withColumn("r", F.row_number().over(
+        Window.partitionBy("raw_value").orderBy("freq", "gram"))).where(F.col("r") <= 3)
+    seeds = score(rare.join(grams3, "gram").select("raw_value", "norm", "name").distinct())
+    bar = (vals.join(seeds.groupBy("raw_value").agg(F.max("score").alias("seed")), "raw_value",
+                     "left")
+           .withColumn("bar", F.greatest(F.lit(SIMILARITY_CUTOFF),
+                                         F.coalesce("seed", F.lit(SIMILARITY_CUTOFF)))))
+
+    # global token order: rarest characters first
     docs = (vals.select("s").unionByName(mast.select("s")).distinct()
             .select("s", F.explode(F.array_distinct(_char_tokens(F.col("s")))).alias("token")))
     token_rank = (docs.groupBy("token").agg(F.count("*").alias("df"))
                   .select("token", F.row_number().over(Window.orderBy("df", "token")).alias("r")))
 
-    def prefixes(df: DataFrame, cols: list[str]) -> DataFrame:
+    def prefixes(df: DataFrame, cols: list[str], share: Column) -> DataFrame:
         toks = (df.select(*cols, F.explode(_char_tokens(F.col("s"))).alias("token"))
                 .join(token_rank, "token"))
-        ranked = toks.groupBy(*cols).agg(F.array_sort(F.collect_list(F.struct("r", "token"))).alias("t"))
-        keep = F.length("s") - F.floor(F.length("s") * _OVERLAP_SHARE) + 1
+        ranked = toks.groupBy(*cols).agg(
+            F.array_sort(F.collect_list(F.struct("r", "token"))).alias("t"))
+        ranked = ranked.join(df, cols)
+        keep = F.length("s") - F.floor(F.length("s") * share) + 1
         return ranked.select(*cols, F.explode(F.slice("t", 1, keep)).alias("p")).select(
             *cols, F.col("p.token").alias("token"))
 
-    vp = prefixes(vals, ["raw_value", "s"]).withColumnRenamed("s", "norm")
-    mp = prefixes(mast.select("s").distinct(), ["s"]).withColumnRenamed("s", "name")
+    vp = (prefixes(bar.select("raw_value", "s", "bar"), ["raw_value", "s"],
+                   _overlap_share(F.col("bar")))
+          .withColumnRenamed("s", "norm").repartition(spread, "token"))
+    mp = (prefixes(mast.select("s").distinct(), ["s"], _overlap_share(SIMILARITY_CUTOFF))
+          .withColumnRenamed("s", "name").repartition(spread, "token"))
     la, lb = F.length("name"), F.length("norm")
-    pairs = (vp.join(mp, "token").select("raw_value", "norm", "name").distinct()
-             .where((lb >= la * _OVERLAP_SHARE) & (la >= lb * _OVERLAP_SHARE)))
-    scored = (pairs.withColumn("score", similarity_ratio(F.col("name"), F.col("norm")))
-              .where(F.col("score") >= SIMILARITY_CUTOFF))
+    share = _overlap_share(SIMILARITY_CUTOFF)
+    pairs = (vp.join(mp, "token").select("raw_value", "norm", "name")
+             .repartition(spread, "raw_value", "name").distinct()
+             .where((lb >= la * share) & (la >= lb * share)))
+    scored = score(pairs)
     best = scored.groupBy("raw_value").agg(
         F.max_by("name", F.struct("score", "name")).alias("name"), F.max("score").alias("score"))
     return best.join(names.select("name", F.col("max_id").alias("sim_id")), "name").select(
