@@ -78,10 +78,10 @@ def monthly_flows_pivot(spark: SparkSession, root: str) -> DataFrame:
     return inventory.monthly_flows_pivot(layer.sellin, layer.sellout)
 
 
-def daily_inventory(spark: SparkSession, root: str) -> DataFrame:
+def daily_inventory(spark: SparkSession, root: str, opening_by: str = "product") -> DataFrame:
     """Daily stock per product and client, carried by date and floored at zero."""
     layer = layer_for(spark, root)
-    return inventory.daily_inventory(layer.reporting, layer.opening)
+    return inventory.daily_inventory(layer.reporting, layer.opening, opening_by)
 
 
 def current_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -289,9 +289,9 @@ def ar3_fit(spark: SparkSession, root: str, canal: str | None = None,
 
 
 def market_forecast(spark: SparkSession, root: str, canal: str | None = None,
-                    categoria: str | None = None) -> DataFrame:
+                    categoria: str | None = None, seed: str = "fitted_row") -> DataFrame:
     """Six-month market forecast split into company and competitor volumes."""
-    return market.market_forecast(market_history(spark, root, canal, categoria))
+    return market.market_forecast(market_history(spark, root, canal, categoria), seed=seed)
 
 
 def segment_market_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -82,11 +82,13 @@ def opening_by_pair(opening_clean: DataFrame) -> DataFrame:
 
 
 def monthly_inventory_summary(sellin: DataFrame, sellout: DataFrame, opening_clean: DataFrame,
-                              products: DataFrame) -> DataFrame:
+                              products: DataFrame, weight_from: str = "opening") -> DataFrame:
     """Monthly closing stock per client and product, floored at zero.
 
-    Units and kilos carry separately; kilos move by variation x unit weight
-    only for pairs with an opening count (others keep 0 kilos).
+    Units and kilos carry separately.  With ``weight_from="opening"`` kilos
+    move by variation x unit weight only for pairs with an opening count
+    (others keep 0 kilos), as the original batch process did;
+    ``weight_from="product"`` weighs every pair by its product.
     """
     flows = monthly_flows(sellin, sellout, dated_after_opening=True)
     opening = opening_by_pair(opening_clean).select("cliente_id", "sku", "open_units",
@@ -97,10 +99,12 @@ def monthly_inventory_summary(sellin: DataFrame, sellout: DataFrame, opening_cle
             .withColumn("kilos_inicial", F.col("unidades_inicial") * F.col("peso_kg"))
             .withColumn("variacion_inventario",
                         F.col("unidades_sell_in") - F.col("unidades_sell_out"))
-            .withColumn("__w", F.when(F.col("has_opening"), F.col("peso_kg")).otherwise(0.0))
+            .withColumn("__w", F.col("peso_kg") if weight_from == "product" else
+                        F.when(F.col("has_opening"), F.col("peso_kg")).otherwise(0.0))
             .withColumn("__dk", F.col("variacion_inventario") * F.col("__w"))
-            .withColumn("__k0", F.when(F.col("has_opening"), F.col("kilos_inicial"))
-                        .otherwise(0.0)))
+            .withColumn("__k0", F.coalesce(F.col("kilos_inicial"), F.lit(0.0))
+                        if weight_from == "product" else
+                        F.when(F.col("has_opening"), F.col("kilos_inicial")).otherwise(0.0)))
     keys = ["cliente_id", "sku"]
     out = with_floored_balance(base, keys, "mes", "unidades_inicial", "variacion_inventario",
                                "unidades_inventario_final", "inventario_anterior")
@@ -111,11 +115,13 @@ def monthly_inventory_summary(sellin: DataFrame, sellout: DataFrame, opening_cle
             .select(*SUMMARY_COLUMNS))
 
 
-def daily_inventory(reporting: DataFrame, opening_clean: DataFrame) -> DataFrame:
+def daily_inventory(reporting: DataFrame, opening_clean: DataFrame,
+                    opening_by: str = "product") -> DataFrame:
     """Daily stock per (sku, cliente_id), carried by date and floored at zero.
 
-    Each pair starts from the product's total opening units over all
-    clients, as the dashboard does.
+    With ``opening_by="product"`` each pair starts from the product's total
+    opening units over all clients, as the dashboard does;
+    ``opening_by="client_product"`` starts each pair from its own count.
     """
     rows = reporting.where(F.col("sku").isNotNull() & after_opening())
     is_in = F.col("flujo") == "Sell-In"
@@ -130,9 +136,10 @@ def daily_inventory(reporting: DataFrame, opening_clean: DataFrame) -> DataFrame
                   zero_if_null(part("kilos_vendidos_calculados", False)).alias("kilos_out"),
                   zero_if_null(part("valor_venta", True)).alias("valor_in"),
                   zero_if_null(part("valor_venta", False)).alias("valor_out")))
-    per_sku = (opening_clean.groupBy("sku")
+    keys = ["sku"] if opening_by == "product" else ["sku", "cliente_id"]
+    per_sku = (opening_clean.groupBy(*keys)
                .agg(F.sum("unidades_inventario").cast("double").alias("sku_open")))
-    base = (daily.join(per_sku, "sku", "left")
+    base = (daily.join(per_sku, keys, "left")
             .withColumn("sku_open", zero_if_null(F.col("sku_open")))
             .withColumn("variacion", F.col("sell_in") - F.col("sell_out")))
     out = with_floored_balance(base, ["sku", "cliente_id"], "fecha", "sku_open", "variacion",

@@ -79,3 +79,18 @@ def test_global_doh_examples(spark):
                                   "sk double")
     r = global_doh(pairs).first()
     assert (r.faltante_unidades, r.faltante_valor, r.faltante_kilos) == (2.0, 20.0, 0.2)
+
+
+def test_daily_carry_options(spark, small):
+    shared = api.daily_inventory(spark, small).toPandas()
+    own = api.daily_inventory(spark, small, opening_by="client_product").toPandas()
+    assert len(shared) == len(own)
+    for frame in (shared, own):
+        assert (frame.inv_final >= 0).all()
+        first = frame.sort_values("fecha").groupby(["sku", "cliente_id"]).head(1)
+        assert (first.inv_anterior >= 0).all()
+    opening = api.opening_stock_clean(spark, small).toPandas()
+    per_pair = opening.groupby(["cliente_id", "sku"]).unidades_inventario.sum()
+    first = own.sort_values("fecha").groupby(["sku", "cliente_id"]).head(1)
+    for _, r in first.iterrows():
+        assert r.inv_anterior == per_pair.get((r.cliente_id, r.sku), 0)

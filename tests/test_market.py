@@ -73,3 +73,14 @@ def test_segment_forecast_covers_every_segment(spark, medium):
     expected = {k for k, n in counts.items() if n >= 7}
     assert set(map(tuple, seg[["canal", "categoria"]].drop_duplicates().to_numpy())) == expected
     assert (seg.groupby(["canal", "categoria"]).paso.count() == 6).all()
+
+
+def test_latest_seed_starts_after_the_last_month(spark, medium):
+    hist = api.market_history(spark, medium).toPandas().sort_values("mes")
+    y = hist.volumen.to_numpy()
+    x = np.column_stack([np.ones(len(y) - 3), y[2:-1], y[1:-2], y[:-3]])
+    coef = np.linalg.lstsq(x, y[3:], rcond=None)[0]
+    first = coef[0] + coef[1:] @ y[::-1][:3]
+    got = api.market_forecast(spark, medium, seed="latest").toPandas().sort_values("paso")
+    assert np.isclose(got.mercado.iloc[0], max(0.0, first))
+    assert str(got.fecha.iloc[0]) == "2026-01-31"
