@@ -63,3 +63,9 @@ def test_reporting_rows_label_missing_dimensions(spark, odd):
     for c in ("canal", "categoria", "subcategoria", "regional", "tipo_producto", "marca",
               "origen"):
         assert pdf[c].notna().all()
+
+
+def test_missing_input_fails_clearly(spark, tmp_path):
+    from tendero.sources.raw import MissingInputError
+    with pytest.raises(MissingInputError, match="sellin_a"):
+        api.load_clean_layer(spark, str(tmp_path / "nothing-here"))
