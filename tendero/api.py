@@ -94,13 +94,24 @@ def global_doh(spark: SparkSession, root: str) -> DataFrame:
     return inventory.global_doh(layer_for(spark, root).pairs)
 
 
-def multi_month_doh(spark: SparkSession, root: str) -> DataFrame:
-    """Global days on hand with sell-out averaged over the months of the range."""
+def multi_month_doh(spark: SparkSession, root: str, stock_basis: str = "averaged") -> DataFrame:
+    """Global days on hand with sell-out averaged over the months of the range.
+
+    ``stock_basis="averaged"`` subtracts the averaged sell-out from each
+    pair's stock, as the dashboard does; ``"total"`` keeps the stock of the
+    whole range and only averages the daily sell-out rate.
+    """
     from pyspark.sql import functions as F
     layer = layer_for(spark, root)
     rows = layer.reporting.where(inventory.after_opening())
     n = rows.agg(F.countDistinct("mes_txt")).scalar()
     pairs = inventory.pair_stock(layer.reporting, layer.opening, sellout_divisor=n)
+    if stock_basis == "total":
+        whole = layer.pairs.agg(F.sum("u").alias("u")).select("u")
+        pairs = pairs.withColumn("sv", F.col("sv") / n).drop("u").withColumn(
+            "u", F.lit(0.0)).unionByName(
+            whole.select(*[F.lit(None).cast(t).alias(c) for c, t in pairs.dtypes if c != "u"],
+                         "u"))
     return inventory.global_doh(pairs).select(n.cast("int").alias("n_meses"), "*")
 
 

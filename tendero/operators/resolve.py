@@ -34,6 +34,8 @@ from tendero.functions.similarity import similarity_ratio
 from tendero.functions.text import CLIENT_CODE_PATTERN, is_null_token, normalise_name
 
 SIMILARITY_CUTOFF = 0.65
+# Bar from which a value's candidates come from the shorter master prefixes.
+HIGH_BAR = 0.85
 # Gram length of the substring index.
 QGRAM = 3
 
@@ -141,12 +143,19 @@ def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
     vals = values.select("raw_value", F.col("norm").alias("s"))
     mast = names.select(F.col("name").alias("s"), "max_id")
 
+    # character tokens of every string, computed once (higher-order array
+    # functions are interpreted, so never per candidate pair)
+    value_tokens = vals.select("raw_value", _char_tokens(F.col("s")).alias("vt"))
+    name_tokens = mast.select(F.col("s").alias("name")).distinct().select(
+        "name", _char_tokens(F.col("name")).alias("nt"))
+
     def score(pairs: DataFrame) -> DataFrame:
         la, lb = F.length("name"), F.length("norm")
-        common = F.size(F.array_intersect(_char_tokens(F.col("name")),
-                                          _char_tokens(F.col("norm"))))
+        common = F.size(F.array_intersect("nt", "vt"))
         bound = 2 * common >= (la + lb) * (SIMILARITY_CUTOFF - 1e-9)
-        return (pairs.where(bound).repartition(spread, "raw_value", "name")
+        with_tokens = pairs.join(value_tokens, "raw_value").join(name_tokens, "name")
+        return (with_tokens.where(bound).drop("nt", "vt")
+                .repartition(spread, "raw_value", "name")
                 .withColumn("score", similarity_ratio(F.col("name"), F.col("norm")))
                 .where(F.col("score") >= SIMILARITY_CUTOFF))
 
@@ -182,14 +191,22 @@ def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
         return ranked.select(*cols, F.explode(F.slice("t", 1, keep)).alias("p")).select(
             *cols, F.col("p.token").alias("token"))
 
+    # Values whose bar reaches HIGH_BAR meet master prefixes cut for HIGH_BAR
+    # (a pair at ratio >= bar shares >= share(bar) of the master's characters
+    # too); the others meet prefixes cut for the cutoff.
+    tier = (F.col("bar") >= HIGH_BAR).cast("int")
     vp = (prefixes(bar.select("raw_value", "s", "bar"), ["raw_value", "s"],
                    _overlap_share(F.col("bar")))
+          .join(bar.select("raw_value", tier.alias("tier")), "raw_value")
           .withColumnRenamed("s", "norm").repartition(spread, "token"))
-    mp = (prefixes(mast.select("s").distinct(), ["s"], _overlap_share(SIMILARITY_CUTOFF))
+    names_s = mast.select("s").distinct()
+    mp = (prefixes(names_s, ["s"], _overlap_share(SIMILARITY_CUTOFF)).withColumn("tier", F.lit(0))
+          .unionByName(prefixes(names_s, ["s"], _overlap_share(HIGH_BAR))
+                       .withColumn("tier", F.lit(1)))
           .withColumnRenamed("s", "name").repartition(spread, "token"))
     la, lb = F.length("name"), F.length("norm")
     share = _overlap_share(SIMILARITY_CUTOFF)
-    pairs = (vp.join(mp, "token").select("raw_value", "norm", "name")
+    pairs = (vp.join(mp, ["token", "tier"]).select("raw_value", "norm", "name")
              .repartition(spread, "raw_value", "name").distinct()
              .where((lb >= la * share) & (la >= lb * share)))
     scored = score(pairs)
