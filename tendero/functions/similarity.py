@@ -24,11 +24,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ratio(a: str, b: str) -> float:
-    """Similarity of ``b`` (the value) to ``a`` (the reference name)."""
+    """Similarity of ``b`` (the value) to ``a`` (the master name)."""
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 @F.pandas_udf(DoubleType())
-def similarity_ratio(reference: pd.Series, value: pd.Series) -> pd.Series:
+def similarity_ratio(master: pd.Series, value: pd.Series) -> pd.Series:
     """Vectorised :func:`ratio` over Arrow batches of candidate pairs."""
-    return pd.Series([ratio(a, b) for a, b in zip(reference, value)], dtype="float64")
+    return pd.Series([ratio(a, b) for a, b in zip(master, value)], dtype="float64")

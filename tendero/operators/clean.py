@@ -208,7 +208,7 @@ def reporting_rows(sellin: DataFrame, sellout: DataFrame, clients: DataFrame,
     return out.select(*REPORTING_COLUMNS)
 
 
-# Reference SQL (DuckDB, raw tables as views) for the cleaned masters and budget.
+# SQL stating the expected result (DuckDB, raw tables as views) for the cleaned masters and budget.
 CLEAN_CLIENT_MASTER_SQL = """
 SELECT DISTINCT cliente_id, cliente, canal, regional,
        CASE WHEN regional = 'Occidente' THEN 'Valle del Cauca' ELSE zona END AS zona,

@@ -87,7 +87,7 @@ def monthly_inventory_summary(sellin: DataFrame, sellout: DataFrame, opening_cle
 
     Units and kilos carry separately.  With ``weight_from="opening"`` kilos
     move by variation x unit weight only for pairs with an opening count
-    (others keep 0 kilos), as the original batch process did;
+    (others keep 0 kilos), the standard summary;
     ``weight_from="product"`` weighs every pair by its product.
     """
     flows = monthly_flows(sellin, sellout, dated_after_opening=True)

@@ -1,4 +1,4 @@
-"""Clean layer against reference SQL and its own invariants."""
+"""Clean layer against SQL stating the expected result and its own invariants."""
 
 import duckdb
 import numpy as np
@@ -27,7 +27,7 @@ def duck(root, sql):
     ("late_rows_report", quality.LATE_ROWS_REPORT_SQL),
 ])
 @pytest.mark.parametrize("folder", ["medium", "odd"])
-def test_against_reference_sql(spark, request, folder, name, sql):
+def test_against_expected_sql(spark, request, folder, name, sql):
     root = request.getfixturevalue(folder)
     assert_same_rows(getattr(api, name)(spark, root).toPandas(), duck(root, sql))
 

@@ -1,4 +1,4 @@
-"""Market reports against reference SQL in DuckDB and the forecast against NumPy."""
+"""Market reports against SQL stating the expected result in DuckDB and the forecast against NumPy."""
 
 import duckdb
 import numpy as np
@@ -32,7 +32,7 @@ def same(spark_df, duck_df, keys):
     ("market_history", market.MARKET_HISTORY_SQL, ["mes"]),
     ("market_lags", market.MARKET_LAGS_SQL, ["mes"]),
 ])
-def test_against_reference_sql(spark, medium, name, sql, keys):
+def test_against_expected_sql(spark, medium, name, sql, keys):
     same(getattr(api, name)(spark, medium), duck(medium, sql), keys)
 
 
