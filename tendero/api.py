@@ -427,6 +427,12 @@ def incremental_file_load(spark: SparkSession, root: str, store: str | None = No
     return jobs.incremental_file_load(spark, root, store, files_per_batch, stop_after)
 
 
+def write_forecast_report(spark: SparkSession, root: str, out: str | None = None,
+                          canal: str | None = None, categoria: str | None = None) -> DataFrame:
+    """Write the six-month forecast report (yyyy-MM months) as CSV; return it."""
+    return jobs.write_forecast_report(spark, root, out, canal, categoria)
+
+
 def dashboard_refresh(spark: SparkSession, root: str,
                       spec: filters.FilterSpec | None = None) -> DataFrame:
     """Recompute every dashboard report for one filter setting; rows per report."""

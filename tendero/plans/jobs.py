@@ -44,12 +44,23 @@ def _count_rows(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> Dat
                    for n, df in tables])
 
 
+# Work tables written beside the clean layer for data stewards.
+WORK_TABLES = (
+    ("cuarentena", lambda l: l.quarantine, None),
+    ("nombres_clientes", lambda l: l.client_mapping, None),
+)
+
+
 def build_clean_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the clean layer (Parquet, sales partitioned by month)."""
+    """Write the clean layer (Parquet, sales partitioned by month) and its work tables.
+
+    Besides the eight clean tables, the quarantine of rows with unreadable or
+    unknown SKUs and the client-name mapping are written for review.
+    """
     layer = layer_for(spark, root)
     out = out or scratch_path(spark, "clean-layer")
     written = []
-    for name, get, part in CLEAN_TABLES:
+    for name, get, part in CLEAN_TABLES + WORK_TABLES:
         df = get(layer)
         sinks.write_parquet(df, f"{out}/{name}", part)
         written.append((name, spark.read.parquet(f"{out}/{name}")))
@@ -265,3 +276,13 @@ def dashboard_reports(spark: SparkSession, root: str,
         "market_history_and_forecast": market.market_history_and_forecast(
             history, market.market_forecast(history)),
     }
+
+
+def write_forecast_report(spark: SparkSession, root: str, out: str | None = None,
+                          canal: str | None = None, categoria: str | None = None) -> DataFrame:
+    """Write the six-month forecast as a headed CSV with yyyy-MM months; return it."""
+    history = market.market_history(layer_for(spark, root).raw("market_panel"), canal, categoria)
+    report = market.forecast_report(market.market_forecast(history))
+    out = out or scratch_path(spark, "forecast-report")
+    report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
+    return spark.read.option("header", True).schema(report.schema).csv(out)

@@ -69,3 +69,11 @@ def test_missing_input_fails_clearly(spark, tmp_path):
     from tendero.sources.raw import MissingInputError
     with pytest.raises(MissingInputError, match="sellin_a"):
         api.load_clean_layer(spark, str(tmp_path / "nothing-here"))
+
+
+def test_build_writes_clean_and_work_tables(spark, small, tmp_path):
+    written = {r.tabla: r.filas for r in api.build_clean_layer(spark, small,
+                                                                str(tmp_path / "layer")).collect()}
+    assert written["sell_in"] == api.consolidate_sellin(spark, small).count()
+    assert written["cuarentena"] == api.unknown_sku_quarantine(spark, small).count()
+    assert len(written) == 10

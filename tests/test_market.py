@@ -84,3 +84,8 @@ def test_latest_seed_starts_after_the_last_month(spark, medium):
     got = api.market_forecast(spark, medium, seed="latest").toPandas().sort_values("paso")
     assert np.isclose(got.mercado.iloc[0], max(0.0, first))
     assert str(got.fecha.iloc[0]) == "2026-01-31"
+
+
+def test_forecast_report_is_written_with_month_text(spark, small, tmp_path):
+    report = api.write_forecast_report(spark, small, str(tmp_path / "report")).toPandas()
+    assert len(report) == 6 and report.mes.str.fullmatch(r"\d{4}-\d{2}").all()
