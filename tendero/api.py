@@ -210,17 +210,19 @@ def product_client_list(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_client_list(layer.reporting, layer.products)
 
 
-def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def client_scorecard(spark: SparkSession, root: str, exclude_sentinel: bool = False) -> DataFrame:
     """Per client: flows, sell-through, mean days on hand, net variation, rank."""
     layer = layer_for(spark, root)
-    return reports.client_scorecard(layer.reporting, layer.summary, layer.clients)
+    return reports.client_scorecard(layer.reporting, layer.summary, layer.clients,
+                                    exclude_sentinel)
 
 
-def client_product_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def client_product_scorecard(spark: SparkSession, root: str,
+                             exclude_sentinel: bool = False) -> DataFrame:
     """Per client and product: flows, sell-through, mean days on hand, status."""
     layer = layer_for(spark, root)
     return reports.client_product_scorecard(layer.reporting, layer.summary, layer.clients,
-                                            layer.products)
+                                            layer.products, exclude_sentinel)
 
 
 def sell_through_by_channel_month(spark: SparkSession, root: str) -> DataFrame:

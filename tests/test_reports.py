@@ -54,3 +54,17 @@ def test_channel_budget_adds_up(spark, small):
     total = api.budget_compliance(spark, small).first().real_valor
     per = api.budget_compliance_by_channel(spark, small).toPandas().real_valor.sum()
     assert np.isclose(total, per)
+
+
+def test_scorecard_without_the_no_sales_marker(spark, small):
+    summary = api.monthly_inventory_summary(spark, small).toPandas()
+    card = api.client_product_scorecard(spark, small, exclude_sentinel=True).toPandas()
+    real = summary[summary.doh != 999].groupby(["cliente_id", "sku"]).doh.mean()
+    merged = card.merge(real.rename("m").reset_index(), on=["cliente_id", "sku"])
+    assert np.allclose(merged.doh_promedio, merged.m)
+
+
+def test_multi_month_total_basis_keeps_the_whole_stock(spark, small):
+    total = api.multi_month_doh(spark, small, stock_basis="total").first()
+    stock = api.current_stock(spark, small).first()
+    assert np.isclose(total.stock_unidades, stock.unidades)
