@@ -68,3 +68,12 @@ def test_multi_month_total_basis_keeps_the_whole_stock(spark, small):
     total = api.multi_month_doh(spark, small, stock_basis="total").first()
     stock = api.current_stock(spark, small).first()
     assert np.isclose(total.stock_unidades, stock.unidades)
+
+
+def test_dashboard_refresh_with_filters(spark, small):
+    spec = FilterSpec(mes_desde="2025-03", mes_hasta="2025-06",
+                      values={"categoria": ("QUESOS FRESCOS", "FIAMBRES")})
+    counts = {r.reporte: r.filas for r in api.dashboard_refresh(spark, small, spec).collect()}
+    assert counts["header_totals"] == 2 and counts["global_doh"] == 1
+    mix = api.portfolio_mix(spark, small, ("QUESOS FRESCOS",)).toPandas()
+    assert np.isclose(mix.pct.sum(), 100.0)
