@@ -5,8 +5,8 @@ position is found in three distributed steps instead:
 
 1. count each distinct value per group (hot values collapse to one row);
 2. cut each group into ordered buckets at approximate quantiles (the cut
-   points are pinned with a checkpoint, so every step sees the same
-   buckets) and count rows per bucket;
+   points are written once, so every step sees the same buckets) and count
+   rows per bucket;
 3. for each wanted position, locate its bucket from the cumulative bucket
    counts and rank only the distinct values of that bucket.
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendero.session import checkpoint_root
+from tendero.session import materialise
 
 BUCKETS = 256
 
@@ -26,16 +26,13 @@ BUCKETS = 256
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
                     probs: dict[str, float]) -> DataFrame:
     """One row per group with a column per named probability (null without values)."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(value)).select(
         *keys, F.col(value).cast("double").alias("v"))
     counts = vals.groupBy(*keys, "v").agg(F.count("*").alias("c"))
     fractions = [i / BUCKETS for i in range(1, BUCKETS)]
-    cuts = (vals.groupBy(*keys)
-            .agg(F.percentile_approx("v", fractions, 10 * BUCKETS).alias("cuts"),
-                 F.count("*").alias("n"))
-            .checkpoint(eager=True))
+    cuts = materialise(vals.groupBy(*keys)
+                       .agg(F.percentile_approx("v", fractions, 10 * BUCKETS).alias("cuts"),
+                            F.count("*").alias("n")), "cuts")
     bucketed = (counts.join(F.broadcast(cuts), keys)
                 .withColumn("b", F.size(F.filter("cuts", lambda s: s < F.col("v"))))
                 .drop("cuts"))

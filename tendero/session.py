@@ -65,3 +65,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialise(df, name: str):
+    """Write a DataFrame once under the checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, computes the data a single time, and
+    pins results that must not change if recomputed (sampled boundaries).
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
