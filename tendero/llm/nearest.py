@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Rows of a block of candidates or queries, and of the sample that pivots come from.
 CANDIDATES, QUERIES, PIVOT_SAMPLE = 4096, 1024, 512
+# One task compares a block of queries with at most about so many blocks of candidates.
+BLOCKS_A_TASK = 8
 # Distances are rounded; a bound must exceed the k-th distance by this much to count.
 SLACK = 1e-2
 BLOCK = "vec_ids binary, values binary, distances binary"
@@ -110,7 +112,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int
     vectors, queries = (d.select("vec_id", "vector").where("vec_id is not null and vector is not null")
                         for d in (vectors, queries))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size = vectors.select(F.max(square).alias("longest"), F.max(F.size("vector")).alias("w")).first()
+    size = vectors.select(F.max(square).alias("longest"), F.max(F.size("vector")).alias("w"),
+                          F.count("*").alias("rows")).first()
     longest, width = size["longest"] or 0.0, size["w"] or 0
     chosen = choose_pivots(vectors, pivots)
 
@@ -129,12 +132,18 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int
         rows = padded(list(part["vector"]), max(map(len, part["vector"])))
         return pd.DataFrame([block(part["vec_id"].to_numpy(), rows, False) | {"queries": key[0]}])
 
+    # every pair of a query block and a slice of the candidates is a key of its own
     blocks = max(1, math.ceil(queries.count() / QUERIES))
+    slices = max(1, math.ceil(size["rows"] / (CANDIDATES * BLOCKS_A_TASK)))
+    every = {name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+             for name, n in (("queries", blocks), ("slice", slices))}
     asked = (queries.withColumn("queries", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-             .groupBy("queries").applyInPandas(query_block, f"{BLOCK}, queries int"))
+             .groupBy("queries").applyInPandas(query_block, f"{BLOCK}, queries int")
+             .select("queries", F.struct("vec_ids", "values", "distances").alias("asked"),
+                     every["slice"]))
     pool = (vectors.mapInPandas(candidate_blocks, BLOCK)
-            .select(F.struct("*").alias("pool"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-                    .alias("queries")))
+            .select(F.struct("*").alias("pool"), every["queries"],
+                    F.pmod(F.xxhash64("vec_ids"), F.lit(slices)).cast("int").alias("slice")))
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -142,8 +151,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int
                 yield best_of_block(asking, candidates, k, longest)
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (pool.join(asked.select("queries", F.struct(*BLOCK.replace(" binary", "").split(", "))
-                                   .alias("asked")), "queries")
-            .select("asked", "pool").mapInPandas(search, "query_id long, vec_id long, score long")
+    return (pool.join(asked, ["queries", "slice"]).select("asked", "pool")
+            .mapInPandas(search, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
