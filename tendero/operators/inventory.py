@@ -139,6 +139,8 @@ def daily_inventory(reporting: DataFrame, opening_clean: DataFrame,
     keys = ["sku"] if opening_by == "product" else ["sku", "cliente_id"]
     per_sku = (opening_clean.groupBy(*keys)
                .agg(F.sum("unidades_inventario").cast("double").alias("sku_open")))
+    if opening_by == "product":  # one row per product of the fixed-size master
+        per_sku = F.broadcast(per_sku)
     base = (daily.join(per_sku, keys, "left")
             .withColumn("sku_open", zero_if_null(F.col("sku_open")))
             .withColumn("variacion", F.col("sell_in") - F.col("sell_out")))

@@ -82,32 +82,33 @@ def _rarest_key(strings: DataFrame, key_col: str, grams: DataFrame) -> DataFrame
 
 
 def substring_matches(values: DataFrame, names: DataFrame) -> DataFrame:
-    """Lowest client id whose normalised name contains or is contained in the value.
+    """Lowest client id among names that contain the value or are contained in it.
 
+    A name that several clients hold stands for the highest of their ids.
     ``values``: (raw_value, norm); ``names``: master_names().
     Returns (raw_value, sub_id).
     """
-    master_grams = (names.select("name", "min_id",
+    master_grams = (names.select("name", "max_id",
                                  F.explode(F.array_distinct(_grams(F.col("name")))).alias("gram")))
     value_grams = (values.select("raw_value", "norm",
                                  F.explode(F.array_distinct(_grams(F.col("norm")))).alias("gram")))
-    named = names.where(F.length("name") > 0).select("name", "min_id")
+    named = names.where(F.length("name") > 0).select("name", "max_id")
 
     # master name inside the value: the value holds the name's rarest gram
     name_keys = _rarest_key(named, "name", master_grams)
     inside_value = (name_keys.join(value_grams, name_keys.key == value_grams.gram)
                     .where(F.col("norm").contains(F.col("name")))
-                    .select("raw_value", "min_id"))
+                    .select("raw_value", "max_id"))
     # value inside a master name: the name holds the value's rarest gram
     value_keys = _rarest_key(values, "norm", master_grams)
     inside_name = (value_keys.join(master_grams, value_keys.key == master_grams.gram)
                    .where(F.col("name").contains(F.col("norm")))
-                   .select("raw_value", "min_id"))
+                   .select("raw_value", "max_id"))
     # an empty master name is contained in every value: one aggregated row
-    empty_id = (names.where(F.length("name") == 0).agg(F.min("min_id").alias("e"))
+    empty_id = (names.where(F.length("name") == 0).agg(F.min("max_id").alias("e"))
                 .withColumn("__k", F.lit(1)))
     matched = inside_value.unionByName(inside_name).groupBy("raw_value").agg(
-        F.min("min_id").alias("sub_id"))
+        F.min("max_id").alias("sub_id"))
     return (values.select("raw_value", F.lit(1).alias("__k"))
             .join(matched, "raw_value", "left")
             .join(F.broadcast(empty_id), "__k", "left")

@@ -33,8 +33,14 @@ class FilterSpec:
     mes_hasta: str | None = None
     values: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        unknown = sorted(set(self.values) - set(DIMENSIONS))
+        if unknown:
+            raise ValueError(f"no such filter dimension: {', '.join(unknown)}; "
+                             f"there are {', '.join(DIMENSIONS)}")
+
     def active(self) -> dict[str, tuple[str, ...]]:
-        return {d: tuple(v) for d, v in self.values.items() if d in DIMENSIONS and v}
+        return {d: tuple(v) for d, v in self.values.items() if v}
 
 
 def month_bounds(reporting: DataFrame, spec: FilterSpec) -> tuple[Column, Column]:

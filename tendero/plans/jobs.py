@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tendero.functions.measures import batch_status, monthly_doh, zero_if_null
 from tendero.operators import budget as budget_ops
-from tendero.operators import clean, inventory, market, reports
+from tendero.operators import clean, inventory, market, reports, resolve
 from tendero.plans import filters
 from tendero.plans.layer import CleanLayer, layer_for
-from tendero.session import scratch_path
+from tendero.session import read_if_stored, scratch_path
 from tendero.sources import sinks
 from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS
 
@@ -105,11 +105,8 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
                                              f"{store}/meses")
     months = [r[0] for r in inventory.monthly_flows(layer.sellin, layer.sellout, True)
               .select(F.date_format("mes", "yyyy-MM-dd")).distinct().orderBy(1).collect()]
-    done = set()
-    try:
-        done = {r[0] for r in spark.read.parquet(ledger_path).collect()}
-    except Exception:
-        done = set()
+    ledger = read_if_stored(spark, ledger_path)
+    done = set() if ledger is None else {r[0] for r in ledger.collect()}
     opening = inventory.opening_by_pair(layer.opening)
     weights = F.broadcast(layer.products.select("sku", "peso_kg"))
     processed = 0
@@ -158,10 +155,10 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
         spark.createDataFrame([(month,)], "mes string").write.mode("append").parquet(ledger_path)
         processed += 1
         previous = month
-    try:
-        return spark.read.parquet(summary_path).select(*inventory.SUMMARY_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], layer.summary.schema)
+    summary = read_if_stored(spark, summary_path)
+    if summary is not None:
+        return summary.select(*inventory.SUMMARY_COLUMNS)
+    return spark.createDataFrame([], layer.summary.schema)
 
 
 # -- incremental file load --------------------------------------------------
@@ -169,6 +166,17 @@ INCREMENTAL_LAYOUTS = {"sellin_a": SELLIN_LAYOUTS[0], "sellout_a": SELLOUT_LAYOU
                        "sellout_b": SELLOUT_LAYOUTS[1]}
 
 
+def _mapping_with_new_texts(layer: CleanLayer, rows: DataFrame) -> DataFrame:
+    """The layer's name mapping and that of client texts which it doesn't hold yet."""
+    known = layer.client_mapping
+    new = (rows.select(F.col("cliente_texto").alias("raw_value")).distinct()
+           .where(F.col("raw_value").isNotNull())
+           .join(known.select("raw_value"), "raw_value", "left_anti"))
+    if new.isEmpty():
+        return known
+    return known.unionByName(resolve.resolve_client_texts(new, layer.raw("client_master")))
+
+
 def incremental_file_load(spark: SparkSession, root: str, store: str | None = None,
                           files_per_batch: int | None = None,
                           stop_after: int | None = None) -> DataFrame:
@@ -177,53 +185,56 @@ def incremental_file_load(spark: SparkSession, root: str, store: str | None = No
     Files are taken in name order, ``files_per_batch`` at a time (default:
     every pending file in one batch).  Each batch's clean and quarantined
     rows are written into one partition per (layout, file) with dynamic
-    partition overwrite, so a re-delivered or re-run file replaces its rows;
-    a ledger records loaded files so a restart skips them.
+    partition overwrite.  A ledger records what each file held when it was
+    loaded: a restart skips loaded files, and a file delivered again with other
+    rows is loaded again and replaces its own.  Client texts that no earlier
+    file had are resolved on the way.
     """
     layer = layer_for(spark, root)
     store = store or scratch_path(spark, "file-load")
     clean_path, quarantine_path, ledger_path = (f"{store}/limpio", f"{store}/cuarentena",
                                                 f"{store}/archivos")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     std = clean.union_all([clean.standardise_layout(layer.raw(t), l)
                            .withColumn("archivo", F.col("archivo_origen"))
                            for t, l in INCREMENTAL_LAYOUTS.items()])
-    files = [(r[0], r[1]) for r in std.select("layout", "archivo").where(
-        F.col("archivo").isNotNull()).distinct().orderBy("archivo", "layout").collect()]
-    try:
-        done = {(r[0], r[1]) for r in spark.read.parquet(ledger_path).collect()}
-    except Exception:
-        done = set()
+    content = F.sum(F.xxhash64(*std.columns).cast("decimal(38,0)")).cast("string")
+    files = [tuple(r) for r in std.where(F.col("archivo").isNotNull()).groupBy("layout", "archivo")
+             .agg(content.alias("contenido")).orderBy("archivo", "layout").collect()]
+    ledger = read_if_stored(spark, ledger_path)
+    done = set() if ledger is None else {tuple(r) for r in ledger.groupBy("layout", "archivo").agg(
+        F.max_by("contenido", "cargado")).collect()}
     pending = [f for f in files if f not in done]
     size = files_per_batch or max(len(pending), 1)
     batches = [pending[i:i + size] for i in range(0, len(pending), size)]
     if stop_after is not None:
         batches = batches[:stop_after]
+
+    def replace(rows: DataFrame, path: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("layout", "archivo").parquet(path))
+
     for batch in batches:
-        chosen = spark.createDataFrame(batch, "layout string, archivo string")
+        chosen = spark.createDataFrame(batch, "layout string, archivo string, contenido string")
         rows = std.join(F.broadcast(chosen), ["layout", "archivo"], "left_semi")
-        resolved = clean.resolve_and_weigh(rows, layer.client_mapping, layer.products)
+        resolved = clean.resolve_and_weigh(rows, _mapping_with_new_texts(layer, rows),
+                                           layer.products)
         tag = F.col("file_tag")
         cleaned = resolved.select(
             "layout", "archivo", "fecha_factura", tag.alias("file_tag"), "cliente_id", "sku",
             "unidades_vendidas", "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta",
             "responsable_comercial", "comentario", "archivo_origen", "mes").dropDuplicates()
-        cleaned.write.mode("overwrite").partitionBy("layout", "archivo").parquet(clean_path)
+        replace(cleaned, clean_path)
         quarantined = rows.join(F.broadcast(layer.products.select("sku")), "sku", "left_anti")
-        (quarantined.select("layout", "archivo", "sku_texto", "sku", "cliente_texto",
-                            "fecha_texto", F.col("unidades_vendidas").alias("unidades"),
-                            F.col("valor_venta").alias("valor"))
-         .write.mode("overwrite").partitionBy("layout", "archivo").parquet(quarantine_path))
-        chosen.write.mode("append").parquet(ledger_path)
-    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    loaded = spark.read.parquet(ledger_path).distinct()
+        replace(quarantined.select("layout", "archivo", "sku_texto", "sku", "cliente_texto",
+                                   "fecha_texto", F.col("unidades_vendidas").alias("unidades"),
+                                   F.col("valor_venta").alias("valor")), quarantine_path)
+        (chosen.withColumn("cargado", F.current_timestamp())
+         .write.mode("append").parquet(ledger_path))
+    loaded = spark.read.parquet(ledger_path).select("layout", "archivo").distinct()
 
     def per_file(path: str, name: str) -> DataFrame:
-        try:
-            return spark.read.parquet(path).groupBy("layout", "archivo").agg(
-                F.count("*").alias(name))
-        except Exception:
-            return spark.createDataFrame([], f"layout string, archivo string, {name} long")
+        return spark.read.schema("layout string, archivo string").parquet(path).groupBy(
+            "layout", "archivo").agg(F.count("*").alias(name))
 
     return (loaded.join(per_file(clean_path, "filas_limpias"), ["layout", "archivo"], "left")
             .join(per_file(quarantine_path, "filas_cuarentena"), ["layout", "archivo"], "left")

@@ -27,7 +27,8 @@ class CleanLayer:
     """Clean tables derived from the raw tables under ``root``."""
 
     # Tables written partitioned by month (reports filter on month ranges).
-    MONTH_PARTITIONED = {"sellin": "mes", "sellout": "mes", "summary": "mes"}
+    MONTH_PARTITIONED = {"sellin": "mes", "sellout": "mes", "summary": "mes",
+                         "reporting": "mes_txt"}
 
     def __init__(self, spark: SparkSession, root: str, materialise: bool = True):
         self.spark = spark

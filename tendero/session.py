@@ -40,13 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting points at storage every executor can reach and
-    is used as it is.  Only when it is unset (a laptop or a test run) a fresh
-    folder is created and registered as the checkpoint directory.
+    is used as it is.  When it is unset, a local session gets a fresh folder; a
+    cluster gets an error, as its executors couldn't read such a folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
+        if not current and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="tendero-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -67,6 +69,30 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object that Spark itself would use for ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any storage that Spark reads, is a folder."""
+    files, target = _file_system(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def read_if_stored(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Only a missing path counts as that; any other error is raised.
+    """
+    files, target = _file_system(spark, path)
+    if not files.exists(target):
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
 def materialise(df, name: str):
     """Write a DataFrame once under the checkpoint root and read it back.
 

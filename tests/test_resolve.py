@@ -24,7 +24,7 @@ def brute_force(value: str, master: pd.DataFrame):
         return norm.upper(), "code"
     if norm in names:
         return max(names[norm]), "exact"
-    subs = [cid for n, ids in names.items() for cid in ids if n in norm or norm in n]
+    subs = [max(ids) for n, ids in names.items() if n in norm or norm in n]
     if subs:
         return min(subs), "substring"
     best = None
