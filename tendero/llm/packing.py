@@ -18,27 +18,34 @@ import functools
 import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendero.llm.chunks import ChunkEncoder
 from tendero.llm.ordering import with_positions
 from tendero.session import materialise
 
 # Words of these letters are already in the tokenizer's normal form once in lower case.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# Remembered chunks and words of a worker, and the longest one worth remembering.
+REMEMBERED = 300_000
+SEEN = 1 << 22
+LONGEST_REMEMBERED = 64
 # What the tokenizer takes as one word, for plain text in lower case.
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-# str.split drops these separators, the tokenizer keeps them.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 
 
-class WordTokenizer(ChunkEncoder):
-    """Ids of a lower-casing BPE tokenizer that ignores white space."""
+class WordTokenizer(dict):
+    """Chunks of text without white space, mapped to their packed ids.
+
+    The tokenizer lower-cases, ignores white space and encodes word by word,
+    so a worker encodes each distinct word once.  Ids are packed as
+    little-endian unsigned 32-bit integers.  Both memories have a fixed bound.
+    """
 
     def __init__(self, path: str) -> None:
         import tokenizers
@@ -49,23 +56,46 @@ class WordTokenizer(ChunkEncoder):
         alphabet = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: alphabet.pre_tokenize_str(chr(code))[0][0]
                         for code in [*range(0x21, 0x7F), *range(0xC0, 0x100)]}
-
-    def chunks(self, text: str) -> list[str]:
-        return [text] if ODD_SPACE.search(text) else text.split()
-
-    def encode_new(self, chunks: list[str]) -> Iterable[bytes]:
-        model, words = self.tokenizer.model.tokenize, {}
-        for chunk in chunks:
-            if not PLAIN.fullmatch(chunk):
-                ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-                yield struct.pack(f"<{len(ids)}I", *ids)
-                continue
-            found = PLAIN_WORDS.findall(chunk.lower())
-            for word in found:
-                if word not in words:
-                    ids = [token.id for token in model(word.translate(self.letters))]
-                    words[word] = struct.pack(f"<{len(ids)}I", *ids)
-            yield b"".join([words[word] for word in found])
+        self.model = self.tokenizer.model
+        self.words: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN)  # marks by hash what came up once; most of it never does again
+
+    def __missing__(self, chunk: str) -> bytes:
+        if PLAIN.fullmatch(chunk):
+            words = self.words
+            lower = chunk.lower()
+            ids = words.get(lower)
+            if ids is None:
+                ids = b"".join([words.get(word) or self.encode_word(word)
+                                for word in PLAIN_WORDS.findall(lower)])
+        else:
+            found = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self.remember(self, chunk, ids)
+        return ids
+
+    def encode_word(self, word: str) -> bytes:
+        found = [token.id for token in self.model.tokenize(word.translate(self.letters))]
+        ids = struct.pack(f"<{len(found)}I", *found)
+        self.remember(self.words, word, ids)
+        return ids
+
+    def remember(self, memory: dict[str, bytes], key: str, ids: bytes) -> None:
+        """Keep ``ids`` if ``key`` has come up before."""
+        mark = hash(key) % SEEN
+        if self.seen[mark] and len(key) <= LONGEST_REMEMBERED:
+            memory[key] = ids
+        self.seen[mark] = 1
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) + len(self.words) > REMEMBERED:
+            self.clear()
+            self.words.clear()
+            self.seen = bytearray(SEEN)
+        # str.split drops four separators that the tokenizer keeps
+        chunks = [text] if ODD_SPACE.search(text) else text.split()
+        return b"".join(map(self.__getitem__, chunks))
 
 
 @functools.lru_cache(maxsize=2)
@@ -88,15 +118,16 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
         own = word_tokenizer(tokenizer_path)
         for texts in parts:
             rows = []
-            for ids in own.encode(texts):
-                ids += end
+            for text in texts:
+                ids = own.encode(text) + end
                 rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)}
                              for p in (ids[i:i + 4 * capacity]
                                        for i in range(0, len(ids), 4 * capacity))])
             yield pd.Series(rows, dtype=object)
 
+    # every document has a piece; the outer form keeps the optimiser from a check that cuts twice
     return (docs.select("doc_id", cut(F.coalesce("text", F.lit(""))).alias("pieces"))
-            .select("doc_id", F.posexplode("pieces").alias("piece", "p"))
+            .select("doc_id", F.posexplode_outer("pieces").alias("piece", "p"))
             .select("doc_id", "piece",
                     (F.col("piece").cast("long") * capacity).alias("start"),
                     F.col("p.length").cast("long").alias("length"), "p.ids_crc32"))

@@ -61,8 +61,9 @@ def test_word_tokenizer_matches_library():
     library = tokenizers.Tokenizer.from_file(path)
     library.encode_special_tokens = True
     texts = TEXTS + random_texts(200)
-    for text, packed in zip(texts, packing.WordTokenizer(path).encode(texts), strict=True):
-        assert ids_of(packed) == library.encode(text, add_special_tokens=False).ids
+    own = packing.WordTokenizer(path)
+    for text in texts:
+        assert ids_of(own.encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 
 def longest_match(first: set[str], following: set[str], word: str) -> int:
