@@ -18,7 +18,7 @@ from tendero.session import materialise
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose probability of being toxic is below one half."""
-    model = toxicity.fit_toxicity_chain(queries.labelled(docs, folder, "toxic"))
+    model = toxicity.fit_toxicity_chain(docs, queries.labels(spark, folder))
     scored = toxicity.score_toxicity(docs, model)
     return scored.where(F.col("toxicity.toxic") < queries.TOXIC).select(docs.columns)
 

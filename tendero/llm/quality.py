@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.hashed_words import HashedWords
-from tendero.llm.sampling import bounded_sample
+from tendero.llm.sampling import labelled_sample
 
 BUCKETS = 1 << 14
 FACTORS = 8
@@ -101,15 +101,15 @@ def fit_machine(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, e
     return model
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = 2500) -> FactorisationMachine:
-    """Learn from ``labelled`` (doc_id, text, quality 0 or 1).
+def fit_quality_model(docs: DataFrame, labels: DataFrame,
+                      per_label: int = 2500) -> FactorisationMachine:
+    """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, quality 0 or 1) names.
 
     At most about ``per_label`` documents of each label are used; workers turn
     them into features before they reach the driver.  Rows without a text or
     label are left out; without any row, every text scores one half.
     """
-    sample = bounded_sample(labelled.where("text is not null and quality is not null")
-                            .select("doc_id", "text", "quality"), "quality", per_label)
+    sample = labelled_sample(docs, labels, "quality", per_label)
 
     @F.pandas_udf("struct<ids:array<int>,value:array<double>>")
     def extract(texts: pd.Series) -> pd.DataFrame:

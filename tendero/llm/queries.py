@@ -27,10 +27,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def labelled(docs: DataFrame, folder: str, label: str) -> DataFrame:
-    """``docs`` that have a value of ``label``, with it."""
-    labels = docs.sparkSession.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
-    return docs.select("doc_id", "text").join(labels.where(F.col(label).isNotNull()), "doc_id")
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
 
 
 def tokenizer_file(name: str, tokenizers: str | None) -> str:
@@ -95,7 +93,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents; one fold of five is kept out of the training."""
     docs = documents(spark, folder)
     held_out = id_remainder(F.col("doc_id"), 5) == 0
-    model = quality.fit_quality_model(labelled(docs.where(~held_out), folder, "quality"))
+    model = quality.fit_quality_model(docs, labels(spark, folder).where(~held_out))
     return quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"),
                                  model).select(
         "doc_id", "held_out", "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
@@ -123,7 +121,7 @@ def match_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents: a probability per category and the decision."""
     docs = documents(spark, folder)
-    model = toxicity.fit_toxicity_chain(labelled(docs, folder, "toxic"))
+    model = toxicity.fit_toxicity_chain(docs, labels(spark, folder))
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", *(F.col(f"toxicity.{c}").alias(f"p_{c}") for c in toxicity.CATEGORIES),
         (F.col("toxicity.toxic") >= TOXIC).cast("int").alias("toxic"))

@@ -23,3 +23,15 @@ def bounded_sample(labelled: DataFrame, label: str, per_label: int) -> DataFrame
     for value, size in sizes.items():
         share = F.when(F.col(label) == value, min(1.0, per_label / size)).otherwise(share)
     return labelled.where(draw < share)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of a bounded sample of the labelled documents.
+
+    The sample is drawn from ``labels`` (doc_id, label) alone; its few rows go
+    to where the texts are.  Rows without a text, label or id are left out.
+    """
+    chosen = bounded_sample(labels.select("doc_id", label).where(F.col(label).isNotNull()),
+                            label, per_label)
+    return docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen), "doc_id")  # at most about per_label rows for each label

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.hashed_words import REMEMBERED, WORDS
-from tendero.llm.sampling import bounded_sample
+from tendero.llm.sampling import labelled_sample
+from tendero.session import materialise
 
 CATEGORIES = ("dense", "repeated", "toxic")
 STEM_LENGTHS = (3, 4, 5, 6, 8)
@@ -74,38 +75,28 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np
     return weights
 
 
-def document_shares(ids: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct stems, each entry's stem and row, and the share of toxic and other texts with it."""
-    found, column = np.unique(np.concatenate(ids), return_inverse=True)
-    row = np.repeat(np.arange(len(ids)), [len(i) for i in ids])
-    share = np.bincount(column[toxic[row]], minlength=len(found)) / toxic.sum()
-    other = np.bincount(column[~toxic[row]], minlength=len(found)) / (~toxic).sum()
-    return found, column, row, share, other
+def telling_stems(counted: DataFrame, toxic: int, other: int, most: int) -> pd.DataFrame:
+    """Up to ``most`` stems whose presence tells toxic from other texts best.
 
-
-def telling_stems(ids: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` stems whose presence tells toxic from other texts best."""
-    found, _, _, share, other = document_shares(ids, toxic)
-    spread = np.sqrt((share * (1 - share) + 1e-3) / toxic.sum()
-                     + (other * (1 - other) + 1e-3) / (~toxic).sum())
-    strength = np.abs(share - other) / spread
-    best = np.argsort(-strength, kind="stable")[:most]
-    return np.sort(found[best[strength[best] > 4]])
+    ``share`` and ``elsewhere`` are the shares of toxic and other texts that have the stem.
+    """
+    share, elsewhere = F.col("share"), F.col("elsewhere")
+    spread = F.sqrt((share * (1 - share) + 1e-3) / toxic
+                    + (elsewhere * (1 - elsewhere) + 1e-3) / other)
+    return (counted.select("toxic", F.explode("stems").alias("s")).groupBy("s.stem")
+            .agg((F.sum("toxic") / toxic).alias("share"),
+                 (F.sum(1 - F.col("toxic")) / other).alias("elsewhere"))
+            .withColumn("strength", F.abs(share - elsewhere) / spread).where("strength > 4")
+            .orderBy(F.col("strength").desc(), "stem").limit(most).toPandas())
 
 
-def severity(ids: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def severity(toxic: np.ndarray, abuse: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Labels of ``CATEGORIES``, graded by how often a toxic text uses abusive words.
 
-    Abusive is a stem found in at least 2 % of toxic texts and ten times rarer
-    elsewhere.  ``dense``: more than one word in 100 is abusive; ``repeated``:
-    three or more are; ``toxic``: the label itself.
+    ``dense``: more than one word in 100 is abusive; ``repeated``: three or
+    more are; ``toxic``: the label itself.
     """
-    found, column, row, share, other = document_shares(ids, toxic)
-    abusive = (share >= 0.02) & (share >= 10 * other) & (found & 7 == COUNTED)
-    uses = np.concatenate(counts)
-    abuse = np.bincount(row, weights=uses * abusive[column], minlength=len(ids))
-    total = np.bincount(row, weights=uses * (found[column] & 7 == 0), minlength=len(ids))
-    return np.column_stack([toxic & (abuse > total / 100), toxic & (abuse >= 3), toxic])
+    return np.column_stack([toxic & (abuse > words / 100), toxic & (abuse >= 3), toxic])
 
 
 def fit_chain(rows: np.ndarray, labels: np.ndarray, telling: np.ndarray,
@@ -122,42 +113,49 @@ def fit_chain(rows: np.ndarray, labels: np.ndarray, telling: np.ndarray,
     return ToxicityChain(telling, weights)
 
 
-def fit_toxicity_chain(labelled: DataFrame, per_label: int = 2500,
+def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, per_label: int = 2500,
                        most_stems: int = 256) -> ToxicityChain:
-    """Learn from ``labelled`` (doc_id, text, toxic 0 or 1).
+    """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) names.
 
-    At most about ``per_label`` documents of each label are used; workers turn
-    them into hashed stem counts before they reach the driver.  Rows without a
+    At most about ``per_label`` documents of each label are used.  Their stems
+    are counted by workers; the driver sees the counts of at most
+    ``most_stems`` telling stems in each.  A stem is abusive if it is in at
+    least 2 % of toxic texts and ten times rarer elsewhere.  Rows without a
     text or label are left out; without both labels, no text is toxic.
     """
-    sample = bounded_sample(labelled.where("text is not null and toxic is not null")
-                            .select("doc_id", "text", "toxic"), "toxic", per_label)
-
-    @F.pandas_udf("struct<ids:array<long>,counts:array<long>>")
-    def extract(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<stem:long,uses:long>>")
+    def count(texts: pd.Series) -> pd.Series:
         rows = []
         for text in texts:
             counts: Counter[int] = Counter()
             for word, n in Counter(WORDS.findall(text.lower())).items():
                 for stem in stems(word):
                     counts[stem] += n
-            rows.append((list(counts), list(counts.values())))
-        return pd.DataFrame(rows, columns=["ids", "counts"])
-
-    rows = (sample.select("doc_id", "toxic", extract("text").alias("x"))
-            .select("doc_id", "toxic", "x.*").orderBy("doc_id", "toxic").toPandas())
+            rows.append([{"stem": s, "uses": n} for s, n in counts.items()])
+        return pd.Series(rows, dtype=object)
+
+    sample = labelled_sample(docs, labels, "toxic", per_label)
+    counted = materialise(sample.select(F.monotonically_increasing_id().alias("row"), "toxic",
+                                        count("text").alias("stems")), "stems")
+    words = F.aggregate("stems", F.lit(0).cast("long"), lambda total, s: total + F.when(
+        s["stem"].bitwiseAND(7) == 0, s["uses"]).otherwise(0))
+    rows = counted.select("row", "toxic", words.alias("words")).orderBy("row").toPandas()
     toxic = rows["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return ToxicityChain(np.zeros(0, np.int64), [np.array([*[0.0] * k, -30.0])
                                                      for k in range(len(CATEGORIES))])
-    ids = [np.asarray(i, np.int64) for i in rows["ids"]]
-    telling = telling_stems(ids, toxic, most_stems)
-    counts = [np.asarray(c, float) for c in rows["counts"]]
-    uses = np.zeros((len(ids), len(telling)))
-    for row, own, number in zip(uses, ids, counts, strict=True):
-        _, column, entry = np.intersect1d(telling, own, return_indices=True)
-        row[column] = number[entry]
-    return fit_chain(np.log1p(uses), severity(ids, counts, toxic), telling)
+    telling = telling_stems(counted, int(toxic.sum()), int((~toxic).sum()), most_stems)
+    chosen = docs.sparkSession.createDataFrame(
+        list(enumerate(telling["stem"].tolist())), "column int, stem long")
+    found = (counted.select("row", F.explode("stems").alias("s")).select("row", "s.*")
+             .join(F.broadcast(chosen), "stem").select("row", "column", "uses").toPandas())
+    uses = np.zeros((len(rows), len(telling)))
+    uses[np.searchsorted(rows["row"], found["row"]), found["column"]] = found["uses"]
+    abusive = ((telling["share"] >= 0.02) & (telling["share"] >= 10 * telling["elsewhere"])
+               & (telling["stem"] % 8 == COUNTED)).to_numpy()
+    return fit_chain(np.log1p(uses), severity(toxic, uses[:, abusive].sum(1),
+                                              rows["words"].to_numpy()),
+                     telling["stem"].to_numpy(np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
@@ -172,7 +170,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         column = {stem: i for i, stem in enumerate(model.stems.tolist())}
-        known: dict[str, list[int]] = {}  # the columns of each word, mostly none
+        known: dict[str, tuple[int, ...]] = {}  # the columns of each word, mostly none
         for texts in parts:
             rows = np.zeros((len(texts), len(column)))
             for row, text in zip(rows, texts, strict=True):
@@ -181,7 +179,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
                     known.clear()
                 for word in words:
                     if word not in known:
-                        known[word] = [column[s] for s in stems(word) if s in column]
+                        known[word] = tuple([column[s] for s in stems(word) if s in column])
                 for word, uses in words.items():
                     for stem in known[word]:
                         row[stem] += uses

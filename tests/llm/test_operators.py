@@ -178,12 +178,12 @@ def test_quality_on_held_out_rows(spark, odd_docs, no_docs):
              (sentence(rng, "abcdefghij", 2).upper() + "!! ") * 30, good)
             for i, good in enumerate([1, 0, 1] * 80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality_model(docs.where("doc_id < 180"))
+    model = quality.fit_quality_model(docs, docs.where("doc_id < 180"))
     got = quality.score_quality(docs.where("doc_id >= 180"), model).collect()
     assert np.mean([(r["score"] >= 0.5) == r["quality"] for r in got]) > 0.95
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(
         odd_docs.drop("score"), model).collect())
-    assert quality.score_quality(no_docs, quality.fit_quality_model(docs.where("false"))).count() == 0
+    assert quality.score_quality(no_docs, quality.fit_quality_model(docs, docs.where("false"))).count() == 0
 
 
 def test_pairs_in_linear_time_equal_all_pairs():
@@ -205,11 +205,11 @@ def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
             words.insert(rng.randrange(80), "zork" + rng.choice(["", "en", "ing"]))
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity_chain(docs.where("doc_id < 280"))
+    model = toxicity.fit_toxicity_chain(docs, docs.where("doc_id < 280"))
     got = toxicity.score_toxicity(docs.where("doc_id >= 280"), model).collect()
     assert all((r["toxicity"]["toxic"] >= 0.5) == r["toxic"] for r in got)
     assert toxicity.score_toxicity(odd_docs, model).where("toxicity.toxic >= 0.5").count() == 0
-    none = toxicity.fit_toxicity_chain(docs.where("toxic = 0"))
+    none = toxicity.fit_toxicity_chain(docs, docs.where("toxic = 0"))
     assert toxicity.score_toxicity(docs, none).where("toxicity.toxic >= 0.5").count() == 0
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
