@@ -1,18 +1,20 @@
 """Encode texts chunk by chunk, remembering what a chunk encodes to.
 
-Most words of a corpus come back many times.  A worker therefore encodes each
-distinct chunk of text once, in batches, and a document's ids are the joined
-ids of its chunks.  The memory has a fixed bound; when it is full it starts
-anew, which costs time and changes no result.
+Most words of a corpus come back many times, yet most distinct ones never do.
+A worker therefore encodes the new chunks of some texts in one batch, remembers
+those that it has met before, and joins the ids of a text's chunks.  The memory
+has a fixed bound; when it is full it starts anew, which costs time and changes
+no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
+SEEN = 1 << 22
 
 
 class ChunkEncoder:
@@ -20,6 +22,7 @@ class ChunkEncoder:
 
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.seen = bytearray(SEEN)  # marks by hash what came up once
 
     def chunks(self, text: str) -> list[str]:
         """Parts of ``text`` that can be encoded on their own."""
@@ -44,11 +47,13 @@ class ChunkEncoder:
         parts = [self.chunks(text) for text in texts]
         new = list(set().union(*parts).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
+            self.known, self.seen = {}, bytearray(SEEN)
             new = list(set().union(*parts))
         self.known.update(zip(new, self.encode_new(new), strict=True))
         packed = [b"".join(map(self.known.__getitem__, own)) for own in parts]
         for chunk in new:
-            if len(chunk) > LONGEST_REMEMBERED:
+            mark = hash(chunk) % SEEN
+            if not self.seen[mark] or len(chunk) > LONGEST_REMEMBERED:
                 del self.known[chunk]
+            self.seen[mark] = 1
         return packed

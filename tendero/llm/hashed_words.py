@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 WORDS = re.compile(r"\w+")
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class HashedWords:

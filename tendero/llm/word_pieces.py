@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Runs of letters and digits are words; every other visible character is one by itself.
 WORDS = re.compile(r"\w+|[^\w\s]")
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 NO_LINK = -1
 
