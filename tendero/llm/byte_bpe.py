@@ -110,6 +110,7 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
         own = codec(ranks_path)
         for texts in parts:
             yield pd.Series(list(own.encode(texts)), dtype=object)
+        own.forget()  # the worker lives on and may next do something else
 
     return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
 

@@ -43,11 +43,14 @@ class ChunkEncoder:
                 group, size = [], 0
         yield from self._encode_group(group)
 
+    def forget(self) -> None:
+        self.known, self.seen = {}, bytearray(SEEN)
+
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         parts = [self.chunks(text) for text in texts]
         new = list(set().union(*parts).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.seen = {}, bytearray(SEEN)
+            self.forget()
             new = list(set().union(*parts))
         self.known.update(zip(new, self.encode_new(new), strict=True))
         packed = [b"".join(map(self.known.__getitem__, own)) for own in parts]

@@ -94,8 +94,8 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centroids
 
 
-def fit_language_model(docs: DataFrame, per_language: int = 600, centroids: int = 4,
-                       margin: float = 0.5) -> LanguageModel:
+def fit_language_model(docs: DataFrame, per_language: int = 300, centroids: int = 4,
+                       margin: float = 0.2) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang); rows with a null in text or lang are left out.
 
     At most about ``per_language`` documents of each language are used; workers
@@ -116,7 +116,7 @@ def fit_language_model(docs: DataFrame, per_language: int = 600, centroids: int
     if rows.empty:
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), [], np.zeros(0))
     logs = np.stack([np.frombuffer(b, "<f4") for b in rows["grams"]])
-    weights = np.log((1 + len(logs)) / (1 + (logs > 0).sum(0))) + 0.1
+    weights = (np.log((1 + len(logs)) / (1 + np.count_nonzero(logs, axis=0))) + 0.1).astype("f4")
     vectors = unit_rows(logs * weights)
     found, languages, least = [], [], []
     for language in sorted(rows["lang"].unique()):

@@ -80,6 +80,11 @@ class WordTokenizer(dict):
         self.remember(self.words, word, ids)
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.words.clear()
+        self.seen = bytearray(SEEN)
+
     def remember(self, memory: dict[str, bytes], key: str, ids: bytes) -> None:
         """Keep ``ids`` if ``key`` has come up before."""
         mark = hash(key) % SEEN
@@ -90,9 +95,7 @@ class WordTokenizer(dict):
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
         if len(self) + len(self.words) > REMEMBERED:
-            self.clear()
-            self.words.clear()
-            self.seen = bytearray(SEEN)
+            self.forget()
         # str.split drops four separators that the tokenizer keeps
         chunks = [text] if ODD_SPACE.search(text) else text.split()
         return b"".join(map(self.__getitem__, chunks))
@@ -124,6 +127,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
                              for p in (ids[i:i + 4 * capacity]
                                        for i in range(0, len(ids), 4 * capacity))])
             yield pd.Series(rows, dtype=object)
+        own.forget()  # the worker lives on and may next do something else
 
     # every document has a piece; the outer form keeps the optimiser from a check that cuts twice
     return (docs.select("doc_id", cut(F.coalesce("text", F.lit(""))).alias("pieces"))

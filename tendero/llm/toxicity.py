@@ -171,7 +171,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
         model = shared.value
         column = {stem: i for i, stem in enumerate(model.stems.tolist())}
         known: dict[str, tuple[int, ...]] = {}  # the columns of each word, mostly none
-        for texts in parts:
+
+        def probabilities(texts: pd.Series) -> np.ndarray:
             rows = np.zeros((len(texts), len(column)))
             for row, text in zip(rows, texts, strict=True):
                 words = Counter(WORDS.findall(text.lower()))
@@ -183,6 +184,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
                 for word, uses in words.items():
                     for stem in known[word]:
                         row[stem] += uses
-            yield pd.DataFrame(model.predict(np.log1p(rows)), columns=list(CATEGORIES))
+            return model.predict(np.log1p(rows))
+
+        for texts in parts:
+            found = [probabilities(texts.iloc[at:at + 500]) for at in range(0, len(texts), 500)]
+            yield pd.DataFrame(np.concatenate(found or [np.zeros((0, len(CATEGORIES)))]),
+                               columns=list(CATEGORIES))
 
     return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
