@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import budget as budget_ops
-from tendero.operators import clean, inventory, market, quality, reports
+from tendero.operators import clean, inventory, market, quality, reports, stock_reports
 from tendero.plans import filters, jobs
 from tendero.plans.layer import layer_for
+from tendero.session import materialise
 from tendero.sources.raw import SALES_LAYOUTS
 from tendero.streaming import ingest
 
@@ -121,6 +122,43 @@ def stock_card(spark: SparkSession, root: str, mes: str | None = None) -> DataFr
     return inventory.stock_card(layer.summary, layer.reporting, layer.opening, mes)
 
 
+def range_doh(spark: SparkSession, root: str, mes_hasta: str | None = None) -> DataFrame:
+    """Days on hand of a range: the stock left against the average monthly sell-out."""
+    layer = layer_for(spark, root)
+    return stock_reports.range_doh(layer.reporting, layer.opening, mes_hasta)
+
+
+def client_product_daily_card(spark: SparkSession, root: str, cliente_id: str = "C0000001",
+                              sku: int | None = None) -> DataFrame:
+    """Daily stock card of one client and product with its days on hand."""
+    layer = layer_for(spark, root)
+    return stock_reports.client_product_daily_card(layer.reporting, layer.opening, cliente_id, sku)
+
+
+def stock_card_range(spark: SparkSession, root: str,
+                     values: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Stock at every end month that can be chosen, for the chosen dimension ``values``."""
+    layer = layer_for(spark, root)
+    spec = filters.FilterSpec(values=values or {})
+    opening, summary = (filters.of_chosen_pairs(t, spec, layer.clients, layer.products)
+                        for t in (layer.opening, layer.summary))
+    chosen = layer.reporting.where(filters.dimension_predicate(spec))
+    return stock_reports.stock_card_range(layer.reporting, chosen, opening, layer.summary, summary)
+
+
+def next_opening_stock(spark: SparkSession, root: str, mes_corte: str | None = None) -> DataFrame:
+    """The opening stock count that follows from the books at a month's end, as a written table."""
+    layer = layer_for(spark, root)
+    return materialise(stock_reports.next_opening_stock(
+        layer.summary, layer.opening, layer.products, mes_corte), "next-opening-stock")
+
+
+def opening_stock_depletion(spark: SparkSession, root: str) -> DataFrame:
+    """When each pair's opening count was sold, and what remains of it."""
+    layer = layer_for(spark, root)
+    return stock_reports.opening_stock_depletion(layer.reporting, layer.opening, layer.products)
+
+
 def supply_risk(spark: SparkSession, root: str) -> DataFrame:
     """Products, sell-in units and rows at stock-out or over-stock risk."""
     return inventory.supply_risk(layer_for(spark, root).summary)
@@ -320,6 +358,18 @@ def market_history_and_forecast(spark: SparkSession, root: str, canal: str | Non
     return market.market_history_and_forecast(history, market.market_forecast(history))
 
 
+def forecast_report_text(spark: SparkSession, root: str, canal: str | None = None,
+                         categoria: str | None = None) -> DataFrame:
+    """The six-month forecast as a report to read, one line a month."""
+    return market.forecast_report_text(market_forecast(spark, root, canal, categoria))
+
+
+def market_section(spark: SparkSession, root: str, canales: tuple[str, ...] = (),
+                   categorias: tuple[str, ...] = ()) -> DataFrame:
+    """Share ranking, monthly shares, history and forecast of chosen channels and categories."""
+    return market.market_section(market.of_segments(_panel(spark, root), canales, categorias))
+
+
 # -- quality ----------------------------------------------------------------
 RAW_TABLES = ("client_master", "product_master", "opening_stock", "sales_budget", "market_panel",
               "sellin_a", "sellin_b", "sellin_c", "sellout_a", "sellout_b")

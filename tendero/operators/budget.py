@@ -26,12 +26,17 @@ def _pct(num: Column, den: Column, scale: int) -> Column:
     return F.when(den > 0, F.bround(num / den * 100, scale))
 
 
-def budget_compliance(reporting: DataFrame, budget: DataFrame) -> DataFrame:
-    """Sell-in value and kilos as a percentage of the budget (one row)."""
+def budget_compliance(reporting: DataFrame, budget: DataFrame,
+                      months_of: DataFrame | None = None) -> DataFrame:
+    """Sell-in value and kilos as a percentage of the budget (one row).
+
+    The budget counts in months with sell-in among ``months_of``, by default ``reporting``.
+    """
     actual = actual_rows(reporting)
     real = actual.agg(zero_if_null(F.sum("valor_venta")).alias("real_valor"),
                       zero_if_null(F.sum("kilos_vendidos_calculados")).alias("real_kilos"))
-    plan = budget_rows(budget, actual).agg(
+    months = actual if months_of is None else actual_rows(months_of)
+    plan = budget_rows(budget, months).agg(
         F.sum("valor_presupuesto").alias("presupuesto_valor"),
         F.sum("kilos_presupuesto").alias("presupuesto_kilos"),
         F.count("*").alias("n"))
@@ -48,10 +53,14 @@ def budget_compliance(reporting: DataFrame, budget: DataFrame) -> DataFrame:
                        pct(F.col("real_kilos"), pk).alias("pct_kilos"))
 
 
-def budget_contribution(reporting: DataFrame, budget: DataFrame) -> DataFrame:
-    """Actual and budget per category as percentages of the total budget."""
+def budget_contribution(reporting: DataFrame, budget: DataFrame,
+                        months_of: DataFrame | None = None) -> DataFrame:
+    """Actual and budget per category as percentages of the total budget.
+
+    ``months_of`` is as in :func:`budget_compliance`.
+    """
     actual = actual_rows(reporting)
-    plan = budget_rows(budget, actual)
+    plan = budget_rows(budget, actual if months_of is None else actual_rows(months_of))
     total_v = plan.agg(F.sum("valor_presupuesto")).scalar()
     total_k = plan.agg(F.sum("kilos_presupuesto")).scalar()
     real = actual.groupBy("categoria").agg(

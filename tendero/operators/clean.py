@@ -189,6 +189,17 @@ REPORTING_COLUMNS = ["flujo", "fecha_factura", "mes_txt", "cliente_id", "sku",
                      "subcategoria", "tipo_producto", "marca", "origen"]
 
 
+def with_dimensions(rows: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
+    """Add client and product attributes by ``cliente_id`` and ``sku``, missing ones labelled."""
+    prod = F.broadcast(products.select("sku", "descripcion_producto", "categoria", "subcategoria",
+                                       "tipo_producto", "marca", "origen"))
+    out = (rows.join(clients.select("cliente_id", "cliente", "canal", "regional", "zona"),
+                     "cliente_id", "left")
+           .join(prod, "sku", "left"))
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(label))
+                            for c, label in MISSING_LABELS.items()})
+
+
 def reporting_rows(sellin: DataFrame, sellout: DataFrame, clients: DataFrame,
                    products: DataFrame) -> DataFrame:
     """Dated, client-bearing clean rows of both flows with labelled dimensions."""
@@ -197,15 +208,9 @@ def reporting_rows(sellin: DataFrame, sellout: DataFrame, clients: DataFrame,
     rows = (sellin.select(F.lit("Sell-In").alias("flujo"), *measures)
             .unionByName(sellout.select(F.lit("Sell-Out").alias("flujo"), *measures))
             .where(F.col("fecha_factura").isNotNull() & F.col("cliente_id").isNotNull()))
-    prod = F.broadcast(products.select("sku", "descripcion_producto", "categoria", "subcategoria",
-                                       "tipo_producto", "marca", "origen"))
-    out = (rows.join(clients.select("cliente_id", "cliente", "canal", "regional", "zona"),
-                     "cliente_id", "left")
-           .join(prod, "sku", "left")
-           .withColumn("mes_txt", F.date_format("fecha_factura", "yyyy-MM")))
-    for column, label in MISSING_LABELS.items():
-        out = out.withColumn(column, F.coalesce(F.col(column), F.lit(label)))
-    return out.select(*REPORTING_COLUMNS)
+    return (with_dimensions(rows, clients, products)
+            .withColumn("mes_txt", F.date_format("fecha_factura", "yyyy-MM"))
+            .select(*REPORTING_COLUMNS))
 
 
 # SQL stating the expected result (DuckDB, raw tables as views) for the cleaned masters and budget.

@@ -195,7 +195,7 @@ def current_stock(pairs: DataFrame) -> DataFrame:
                     (zero_if_null(F.col("unidades")) * zero_if_null(price)).alias("valor"))
 
 
-def _doh_columns(stock: Column, out_units: Column, out_value: Column | None,
+def doh_columns(stock: Column, out_units: Column, out_value: Column | None,
                  out_kilos: Column | None) -> list[Column]:
     d = out_units / DAYS_PER_MONTH
     doh = ratio_doh(stock, d)
@@ -214,7 +214,7 @@ def _doh_columns(stock: Column, out_units: Column, out_value: Column | None,
 def global_doh(pairs: DataFrame) -> DataFrame:
     """Days on hand of the total stock against the average daily sell-out."""
     t = pairs.agg(*[zero_if_null(F.sum(c)).alias(c) for c in ("u", "su", "sv", "sk")])
-    return t.select(*_doh_columns(F.col("u"), F.col("su"), F.col("sv"), F.col("sk")))
+    return t.select(*doh_columns(F.col("u"), F.col("su"), F.col("sv"), F.col("sk")))
 
 
 def doh_by_channel(pairs: DataFrame, clients: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def doh_by_channel(pairs: DataFrame, clients: DataFrame) -> DataFrame:
     t = (pairs.join(clients.select("cliente_id", "canal"), "cliente_id", "left")
          .groupBy(canal.alias("canal"))
          .agg(zero_if_null(F.sum("u")).alias("u"), zero_if_null(F.sum("su")).alias("su")))
-    return t.select("canal", *_doh_columns(F.col("u"), F.col("su"), None, None))
+    return t.select("canal", *doh_columns(F.col("u"), F.col("su"), None, None))
 
 
 def supply_risk(summary: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendero.operators.clean import MISSING_LABELS, with_dimensions
+
 # The dimensions a report can be filtered by, in display order.
 DIMENSIONS = ("canal", "regional", "categoria", "subcategoria", "cliente",
               "descripcion_producto", "tipo_producto", "marca", "origen")
@@ -67,6 +69,34 @@ def filtered_sales(reporting: DataFrame, spec: FilterSpec) -> DataFrame:
     return reporting.where(F.col("mes_txt").between(lo, hi) & dimension_predicate(spec))
 
 
+def of_chosen_pairs(table: DataFrame, spec: FilterSpec, clients: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Rows of a stock table (cliente_id, sku, ...) whose client and product pass the filters."""
+    if not spec.active():
+        return table
+    return (with_dimensions(table, clients, products).where(dimension_predicate(spec))
+            .select(table.columns))
+
+
+def filtered_budget(budget: DataFrame, spec: FilterSpec, clients: DataFrame) -> DataFrame:
+    """Budget rows of the chosen clients, channels, regions and categories.
+
+    A budget has no finer product dimension, so filters on those leave it as it is.
+    """
+    chosen = spec.active()
+    client = {d: chosen[d] for d in ("cliente", "canal", "regional") if d in chosen}
+    rows = budget
+    if client:
+        named = clients.select("cliente_id", *client)
+        rows = rows.join(named, "cliente_id", "left")
+        for dimension, values in client.items():
+            label = F.lit(MISSING_LABELS.get(dimension))
+            rows = rows.where(F.coalesce(F.col(dimension), label).isin(*values))
+    if "categoria" in chosen:
+        rows = rows.where(F.col("categoria").isin(*[v.strip().upper() for v in chosen["categoria"]]))
+    return rows.select(budget.columns)
+
+
 def facet_options(reporting: DataFrame, spec: FilterSpec) -> DataFrame:
     """For each dimension, its values still available under the other filters.
 

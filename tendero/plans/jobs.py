@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tendero.functions.measures import batch_status, monthly_doh, zero_if_null
 from tendero.operators import budget as budget_ops
-from tendero.operators import clean, inventory, market, reports, resolve
+from tendero.operators import clean, inventory, market, reports, resolve, stock_reports
 from tendero.plans import filters
 from tendero.plans.layer import CleanLayer, layer_for
-from tendero.session import read_if_stored, scratch_path
+from tendero.session import materialise, read_if_stored, scratch_path
 from tendero.sources import sinks
-from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS
+from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS, read_csv
 
 # Clean tables of the layer: output name, how to get it, month partition.
 CLEAN_TABLES = (
@@ -246,49 +246,83 @@ def incremental_file_load(spark: SparkSession, root: str, store: str | None = No
 
 # -- dashboard refresh ------------------------------------------------------
 def dashboard_refresh(spark: SparkSession, root: str,
-                      spec: filters.FilterSpec | None = None) -> DataFrame:
+                      spec: filters.FilterSpec | None = None,
+                      out: str | None = None) -> DataFrame:
     """Recompute every dashboard report for one filter setting.
 
-    Returns one row per report with its row count; the reports themselves
-    are available from :func:`dashboard_reports`.
+    Every report is written as a Parquet table of its own under ``out``
+    (default: a new folder).  Returns one row per report with its row count.
     """
-    built = dashboard_reports(spark, root, spec)
-    return _union([df.agg(F.count("*").alias("filas")).select(F.lit(n).alias("reporte"), "filas")
-                   for n, df in built.items()])
+    out = out or scratch_path(spark, "dashboard")
+    counts = []
+    for name, report in dashboard_reports(spark, root, spec).items():
+        report.write.parquet(f"{out}/{name}")
+        counts.append((name, spark.read.schema(report.schema).parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(counts, "reporte string, filas long")
 
 
 def dashboard_reports(spark: SparkSession, root: str,
                       spec: filters.FilterSpec | None = None) -> dict[str, DataFrame]:
-    """Every dashboard report over the reporting rows restricted by ``spec``."""
+    """Every dashboard report, with ``spec`` applied to sales, stock, budget and market alike.
+
+    The market panel has no other dimensions than channel and category and is
+    shown for all months.
+    """
     layer = layer_for(spark, root)
     spec = spec or filters.FilterSpec()
+    in_range = filters.filtered_sales(
+        layer.reporting, filters.FilterSpec(spec.mes_desde, spec.mes_hasta))
     rows = filters.filtered_sales(layer.reporting, spec)
-    pairs = inventory.pair_stock(rows, layer.opening)
-    panel = layer.raw("market_panel")
-    history = market.market_history(panel)
+    opening = filters.of_chosen_pairs(layer.opening, spec, layer.clients, layer.products)
+    every_month = filters.of_chosen_pairs(layer.summary, spec, layer.clients, layer.products)
+    first, last = filters.month_bounds(layer.reporting, spec)
+    summary = every_month.where(F.date_format("mes", "yyyy-MM").between(first, last))
+    budget = filters.filtered_budget(layer.budget, spec, layer.clients)
+    pairs = inventory.pair_stock(rows, opening)
+    chosen = spec.active()
+    panel = market.of_segments(layer.raw("market_panel"), chosen.get("canal", ()),
+                               chosen.get("categoria", ()))
     return {
         "header_totals": reports.header_totals(rows),
         "current_stock": inventory.current_stock(pairs),
         "global_doh": inventory.global_doh(pairs),
+        "range_doh": stock_reports.range_doh(rows, opening),
+        "stock_card_range": stock_reports.stock_card_range(
+            in_range, rows, opening, layer.summary, every_month),
         "sales_trend_month": reports.sales_trend_month(rows),
-        "budget_compliance": budget_ops.budget_compliance(rows, layer.budget),
-        "budget_contribution": budget_ops.budget_contribution(rows, layer.budget),
-        "portfolio_mix": reports.portfolio_mix(rows, spec.active().get("categoria", ())),
+        "budget_compliance": budget_ops.budget_compliance(rows, budget, in_range),
+        "budget_contribution": budget_ops.budget_contribution(rows, budget, in_range),
+        "portfolio_mix": reports.portfolio_mix(rows, chosen.get("categoria", ())),
         "channel_region_performance": reports.channel_region_performance(rows),
-        "supply_risk": inventory.supply_risk(layer.summary),
+        "supply_risk": inventory.supply_risk(summary),
+        "supply_risk_detail": inventory.supply_risk_detail(summary, layer.clients, layer.products),
         "top_products_in_out": reports.top_products_in_out(rows, layer.products),
+        "client_scorecard": reports.client_scorecard(rows, summary, layer.clients),
         "client_product_scorecard": reports.client_product_scorecard(
-            rows, layer.summary, layer.clients, layer.products),
+            rows, summary, layer.clients, layer.products),
         "monthly_product_table": inventory.monthly_product_table(
-            layer.summary, layer.clients, layer.products),
+            summary, layer.clients, layer.products),
+        "daily_inventory": inventory.daily_inventory(rows, opening),
         "facet_options": filters.facet_options(layer.reporting, spec),
-        "share_rank_month": market.share_rank_month(panel),
-        "market_share_long": market.market_share_long(panel),
-        "market_history_and_forecast": market.market_history_and_forecast(
-            history, market.market_forecast(history)),
+        "market_section": market.market_section(panel),
     }
 
 
+def load_csv_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Masters and sales layouts from headed CSV folders as one clean transaction table.
+
+    ``root`` holds ``<name>.csv`` for each table.  The table is written and read back.
+    """
+    layer = CleanLayer(spark, root, reader=read_csv)
+    sellin, sellout = (rows.withColumn("flujo", F.lit(flow)).withColumnRenamed(tag, "periodo")
+                       for rows, flow, tag in ((layer.sellin, "Sell-In", "trimestre"),
+                                               (layer.sellout, "Sell-Out", "semestre")))
+    return materialise(sellin.unionByName(sellout, allowMissingColumns=True).select(
+        "flujo", "periodo", "fecha_factura", "cliente_id", "sku", "unidades_vendidas",
+        "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta", "responsable_comercial",
+        "comentario", "archivo_origen", "mes"), "deliveries")
+
+
 def write_forecast_report(spark: SparkSession, root: str, out: str | None = None,
                           canal: str | None = None, categoria: str | None = None) -> DataFrame:
     """Write the six-month forecast as a headed CSV with yyyy-MM months; return it."""

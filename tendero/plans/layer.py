@@ -14,6 +14,7 @@ recomputation of the whole chain.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,14 @@ class CleanLayer:
 
     # Tables written partitioned by month (reports filter on month ranges).
     MONTH_PARTITIONED = {"sellin": "mes", "sellout": "mes", "summary": "mes",
-                         "reporting": "mes_txt"}
+                         "reporting": "mes_txt", "transactions": "mes"}
 
-    def __init__(self, spark: SparkSession, root: str, materialise: bool = True):
+    def __init__(self, spark: SparkSession, root: str, materialise: bool = True,
+                 reader: Callable[[SparkSession, str, str], DataFrame] = read_raw):
         self.spark = spark
         self.root = root.rstrip("/")
         self.materialise = materialise
+        self.reader = reader
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
         self._folder: str | None = None
@@ -68,7 +71,7 @@ class CleanLayer:
         return self._keep(name, lambda: df)
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        return self.reader(self.spark, self.root, name)
 
     @property
     def folder(self) -> str | None:
@@ -83,7 +86,8 @@ class CleanLayer:
 
     @property
     def clients_clean(self) -> DataFrame:
-        return clean.clean_client_master(self.raw("client_master"))
+        return self._keep("clients_clean", lambda: clean.clean_client_master(
+            self.raw("client_master")))
 
     @property
     def clients(self) -> DataFrame:
@@ -120,7 +124,8 @@ class CleanLayer:
 
     @property
     def quarantine(self) -> DataFrame:
-        return clean.unknown_sku_quarantine(self.sales_std, self.products)
+        return self._keep("quarantine", lambda: clean.unknown_sku_quarantine(
+            self.sales_std, self.products))
 
     @property
     def opening(self) -> DataFrame:
@@ -129,11 +134,13 @@ class CleanLayer:
 
     @property
     def budget(self) -> DataFrame:
-        return clean.standardize_budget(self.raw("sales_budget"), self.raw("client_master"))
+        return self._keep("budget", lambda: clean.standardize_budget(
+            self.raw("sales_budget"), self.raw("client_master")))
 
     @property
     def transactions(self) -> DataFrame:
-        return clean.enriched_transactions(self.sellin, self.sellout, self.clients, self.products)
+        return self._keep("transactions", lambda: clean.enriched_transactions(
+            self.sellin, self.sellout, self.clients, self.products))
 
     @property
     def reporting(self) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, LongType, DoubleType, StringType,
                                StructField, StructType)
 
@@ -111,12 +112,35 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its explicit schema; fail clearly when absent."""
     try:
         return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _missing(exc):
             raise MissingInputError(
                 f"required input '{name}' not found at {table_path(root, name)}") from exc
         raise
+
+
+# How CSV deliveries are written: quotes are doubled, a missing value is \N, so that
+# empty text, line breaks and outer spaces survive.
+CSV_FORMAT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "nullValue": "\\N",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw table from headed CSV files, its columns found by name in any order."""
+    path = f"{root.rstrip('/')}/{name}.csv"
+    try:
+        text = spark.read.options(**CSV_FORMAT).csv(path)
+    except AnalysisException as exc:
+        if _missing(exc):
+            raise MissingInputError(f"required input '{name}' not found at {path}") from exc
+        raise
+    return text.select(*[(F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
