@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 import tokenizers
 
@@ -89,6 +90,44 @@ def test_piece_counts_match_longest_match():
             assert counter.count(word) == longest_match(first, following, word)
 
 
+def spelled_match(vocabulary: set[str], word: str) -> int:
+    """Tokens of the marked ``word``, longest piece first, in UTF-8 bytes where no piece fits."""
+    word, at, tokens = "▁" + word, 0, 0
+    while at < len(word):
+        end = next((e for e in range(len(word), at, -1) if word[at:e] in vocabulary), None)
+        tokens += 1 if end else len(word[at].encode())
+        at = end or at + 1
+    return tokens
+
+
+def test_real_vocabulary_spells_every_word():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    vocabulary = {model.id_to_piece(i) for i in range(model.get_piece_size())
+                  if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    counter = word_pieces.piece_counter(path)
+    assert counter.count_text("2024") == (1, 5, 0)  # the mark of a word start and four digits
+    assert counter.count_text("日本語テスト") == (1, 7, 0)
+    assert counter.count_text("\U00020000") == (1, 5, 0)  # no piece: the mark and four bytes
+    texts = ["ñandú ñoño ça çedille ßa straße 3,14 12345678", "今天天气很好我们去公园散步吧", "ꙮꙮa ꙮ1"]
+    for text in TEXTS + texts + random_texts(200):
+        words = word_pieces.WORDS.findall(text)
+        assert counter.count_text(text) == (
+            len(words), sum(spelled_match(vocabulary, w) for w in words), 0)
+
+
+def test_byte_pieces_fill_gaps_of_any_vocabulary():
+    rng = random.Random(7)
+    for _ in range(500):
+        first, following = ({"".join(rng.choices("aéb", k=rng.randint(1, 4)))
+                             for _ in range(rng.randint(1, 8))} for _ in range(2))
+        first |= {""} if rng.random() < 0.5 else set()
+        counter = word_pieces.PieceCounter(first, following, byte_pieces=True)
+        for _ in range(10):
+            word = "".join(rng.choices("aébß", k=rng.randint(1, 12)))
+            assert counter.count(word) == spelled_match({"▁" + p for p in first} | following, word)
+
+
 def test_texts_are_counted_by_word():
     counter = word_pieces.PieceCounter(["un", "a", "."], ["like", "ly"])
     assert counter.count_text("unlikely a. zz\n") == (4, 6, 1)
