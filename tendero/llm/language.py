@@ -3,8 +3,9 @@
 A text is the normalised TF-IDF vector of its letter n-grams.  Each language
 has a few centroids, found by clustering its training vectors, so that styles
 of one language don't blur into one mean.  The language of the centroid with
-the highest cosine wins; a text much farther from it than any training text of
-that language is rejected.
+the highest cosine wins.  Short texts are far from every centroid, long ones in
+a learned language are near, so a text is rejected if it is farther than nearly
+all texts of that language and of its length that the centroids were not made of.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ UNKNOWN = "und"
 # Odd multipliers that spread the letters of an n-gram over the buckets.
 SPREAD = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 CHUNK = 1 << 20
+# Text lengths for which the usual distance of a language's texts is measured.
+LENGTHS = 2 ** np.arange(1, 13)
+# A sample shows the rare distances only roughly, so the least cosine is set a fifth lower.
+SLACK = 0.8
 _letters: list[np.ndarray] = []
 
 
@@ -57,7 +62,7 @@ def gram_counts(text: str) -> np.ndarray | None:
 
 @dataclass
 class LanguageModel:
-    """Centroids (rows of unit length), the language and the least cosine of each."""
+    """Centroids (rows of unit length), the language of each and its least cosine per length."""
 
     weights: np.ndarray
     centroids: np.ndarray
@@ -74,8 +79,9 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         cosines = self.centroids @ self.vectors(counts[None])[0]
         best = int(cosines.argmax())
+        length = max(0, int(np.searchsorted(LENGTHS, counts.sum() / 3, "right")) - 1)
         return (self.languages[best], float(np.clip(cosines[best], 0, 1)),
-                bool(cosines[best] < self.least[best]))
+                bool(cosines[best] < self.least[best, length]))
 
 
 def unit_rows(rows: np.ndarray) -> np.ndarray:
@@ -94,13 +100,35 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centroids
 
 
+def least_cosines(texts: list[str], vectors: np.ndarray, weights: np.ndarray, centroids: int,
+                  rare: float) -> np.ndarray:
+    """For each of ``LENGTHS``, the cosine that all but a share ``rare`` of one language's texts exceed.
+
+    Each half of the texts, cut to the length, is held against centroids of the
+    other half.  A length that fewer than half of the texts reach takes the
+    value of the length before.
+    """
+    halves = [cluster(vectors[1 - half::2] if len(vectors) > 1 else vectors, centroids)
+              for half in (0, 1)]
+    least = np.zeros(len(LENGTHS))
+    for i, length in enumerate(LENGTHS):
+        cosines = []
+        for at, text in enumerate(texts):
+            counts = gram_counts(text[:length]) if len(text) >= length else None
+            if counts is not None:
+                cosines.append((halves[at % 2] @ unit_rows((np.log1p(counts) * weights)[None])[0]).max())
+        enough = 2 * len(cosines) >= len(texts)
+        least[i] = SLACK * np.quantile(cosines, rare) if enough else least[max(i - 1, 0)]
+    return least
+
+
 def fit_language_model(docs: DataFrame, per_language: int = 300, centroids: int = 4,
-                       margin: float = 0.2) -> LanguageModel:
+                       rare: float = 0.01) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang); rows with a null in text or lang are left out.
 
     At most about ``per_language`` documents of each language are used; workers
     turn them into vectors of fixed size, which the driver clusters.  A text is
-    rejected below ``margin`` times the least cosine of its language's training texts.
+    rejected if at most a share ``rare`` of its language's texts are as far away.
     """
     sample = bounded_sample(docs.where("text is not null and lang is not null")
                             .select("doc_id", "text", "lang"), "lang", per_language)
@@ -111,21 +139,24 @@ def fit_language_model(docs: DataFrame, per_language: int = 300, centroids: int
         return pd.Series([None if c is None else np.log1p(c).astype("<f4").tobytes()
                           for c in found], dtype=object)
 
-    rows = sample.select("doc_id", "lang", counted("text").alias("grams")).where(
+    start = F.substring("text", 1, int(LENGTHS[-1])).alias("start")
+    rows = sample.select("doc_id", "lang", start, counted("text").alias("grams")).where(
         "grams is not null").orderBy("lang", "doc_id").toPandas()
     if rows.empty:
-        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), [], np.zeros(0))
+        return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), [],
+                             np.zeros((0, len(LENGTHS))))
     logs = np.stack([np.frombuffer(b, "<f4") for b in rows["grams"]])
     weights = (np.log((1 + len(logs)) / (1 + np.count_nonzero(logs, axis=0))) + 0.1).astype("f4")
     vectors = unit_rows(logs * weights)
     found, languages, least = [], [], []
     for language in sorted(rows["lang"].unique()):
-        own = vectors[(rows["lang"] == language).to_numpy()]
+        chosen = (rows["lang"] == language).to_numpy()
+        own = vectors[chosen]
         centres = cluster(own, centroids)
-        cosines = own @ centres.T
         found.extend(centres)
         languages.extend([language] * len(centres))
-        least.extend([margin * cosines.max(1).min()] * len(centres))
+        least.extend([least_cosines(rows["start"][chosen].tolist(), own, weights, centroids, rare)]
+                     * len(centres))
     return LanguageModel(weights, np.array(found), languages, np.array(least))
 
 

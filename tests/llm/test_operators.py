@@ -114,6 +114,21 @@ def test_languages_are_told_apart_and_strangers_rejected(spark, odd_docs, no_doc
     assert language.identify_languages(no_docs, empty).count() == 0
 
 
+def test_long_texts_of_an_unlearned_language_are_rejected(spark):
+    rng = random.Random(14)
+    letters = {"aa": "abcdeeeaaa", "bb": "abcdoooüü"}
+    rows = [(i, sentence(rng, letters[lang], 300), lang) for i, lang in enumerate(["aa", "bb"] * 60)]
+    rows += [(200 + i, text, lang) for i, (text, lang) in enumerate([("A.", "aa"), ("Od.", "bb")])]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for words in (50, 300, 2000):  # the same script and some of the same letters
+        assert all(model.predict(sentence(rng, "abstiiirrn", words))[2] for _ in range(20))
+    for lang, own in letters.items():
+        for words in (1, 5, 50, 300, 2000):
+            found = [model.predict(sentence(rng, own, words)) for _ in range(20)]
+            assert words < 50 or all(f[0] == lang for f in found)
+            assert not any(f[2] for f in found)
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(6)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
