@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.sampling import bounded_sample
+from tendero.llm.workers import release_memory
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
@@ -160,12 +161,12 @@ def fit_language_model(docs: DataFrame, per_language: int = 300, centroids: int
     return LanguageModel(weights, np.array(found), languages, np.array(least))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``, a struct of ``lang``, ``score`` and ``rejected``, to ``docs``.
+def language_of(docs: DataFrame, model: LanguageModel) -> Column:
+    """A struct of ``lang``, ``score`` and ``rejected`` for the whole ``text`` of ``docs``.
 
-    Whole texts are read, nothing but ``text`` is used.  A null text or one
-    without a letter is ``und`` with score 0 and rejected.  Repeated rows get
-    equal results; a tie goes to the language first in order.
+    Nothing but ``text`` is used.  A null text or one without a letter is
+    ``und`` with score 0 and rejected.  Repeated rows get equal results; a tie
+    goes to the language first in order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -174,5 +175,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in parts:
             yield pd.DataFrame([shared.value.predict(t) for t in texts],
                                columns=["lang", "score", "rejected"])
+        release_memory()
+
+    return predict("text")
 
-    return docs.withColumn("language", predict("text"))
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``language``, see ``language_of``, to ``docs``; a column of that name is replaced."""
+    return docs.withColumn("language", language_of(docs, model))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.ordering import with_positions
+from tendero.llm.workers import release_memory
 from tendero.session import materialise
 
 # Words of these letters are already in the tokenizer's normal form once in lower case.
@@ -127,7 +128,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
                              for p in (ids[i:i + 4 * capacity]
                                        for i in range(0, len(ids), 4 * capacity))])
             yield pd.Series(rows, dtype=object)
-        own.forget()  # the worker lives on and may next do something else
+        own.forget()
+        release_memory()
 
     # every document has a piece; the outer form keeps the optimiser from a check that cuts twice
     return (docs.select("doc_id", cut(F.coalesce("text", F.lit(""))).alias("pieces"))

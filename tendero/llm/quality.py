@@ -123,7 +123,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame,
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Add ``score``, 0 to 1 and higher for better text, to ``docs`` (text, ...).
+    """Add ``score``, 0 to 1 and higher for better text, to ``docs``; it replaces a column of that name.
 
     Whole texts are read and no other column.  A null text scores as an empty
     one; equal texts score alike.

@@ -1,7 +1,8 @@
 """Corpus queries: functions of (spark, folder) over the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding) as Parquet.
+(doc_id, quality, toxic), ``embeddings`` (vec_id, embedding), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url, html) as Parquet.
 ``tokenizers`` is the folder with the tokenizer files; it defaults to the
 environment variable TOKENIZER_DIR.
 """
@@ -13,14 +14,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.llm import (byte_bpe, language, merkle, nearest, packing, quality, sharding, simhash,
-                         toxicity, word_pieces)
+from tendero.llm import (ball_tree, byte_bpe, language, merkle, nearest, packing, quality, resampling,
+                         sharding, simhash, toxicity, url_filter, word_pieces)
 from tendero.llm.sampling import id_remainder
 
 SHARDS = 8
 GOOD = 0.3
 TOXIC = 0.5
 SHINGLE_WORDS, MOST_BITS = 3, 3
+URL_RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
+             url_filter.Rule("allow", "www.example.com", "/en/"), url_filter.Rule("block", "net", "/es/"),
+             url_filter.Rule("block", "net", "/fr/")]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,3 +129,21 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
         "doc_id", *(F.col(f"toxicity.{c}").alias(f"p_{c}") for c in toxicity.CATEGORIES),
         (F.col("toxicity.toxic") >= TOXIC).cast("int").alias("toxic"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with their weight towards the benchmark texts, a tenth of them drawn by it."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return resampling.resample_towards(documents(spark, folder), target).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best, by weighted terms."""
+    return ball_tree.rank_documents(documents(spark, folder),
+                                    spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules on its address and on those of its aliases."""
+    return url_filter.filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)

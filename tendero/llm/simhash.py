@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.components import connected_components
+from tendero.llm.workers import release_memory
 from tendero.session import materialise
 
 BITS = 64
@@ -54,6 +55,7 @@ def fingerprints(docs: DataFrame, words_each: int) -> DataFrame:
     def simhash(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
             yield pd.Series([fingerprint(t, words_each) for t in texts], dtype="int64")
+        release_memory()
 
     return docs.select("doc_id", simhash(F.coalesce("text", F.lit(""))).alias("print"))
 

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendero.llm.hashed_words import REMEMBERED, WORDS
 from tendero.llm.sampling import labelled_sample
+from tendero.llm.workers import by_size, release_memory
 from tendero.session import materialise
 
 CATEGORIES = ("dense", "repeated", "toxic")
@@ -37,6 +38,18 @@ def stems(word: str) -> list[int]:
     return [zlib.crc32(part.encode("utf-8", "replace")) << 3 | n for n, part in parts]
 
 
+def stem_counts(text: str) -> tuple[np.ndarray, np.ndarray, int]:
+    """The distinct stems of ``text``, how often each is used, and the number of words."""
+    words = Counter(WORDS.findall(text.lower()))
+    uses = np.fromiter(words.values(), np.int64, len(words))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    found = np.fromiter((stem for word in words for stem in stems(word)), np.int64)
+    each = 1 + np.searchsorted(STEM_LENGTHS, lengths, "right")
+    distinct, place = np.unique(found, return_inverse=True)
+    counts = np.bincount(place, np.repeat(uses, each), len(distinct))
+    return distinct, counts.astype(np.int64), int(uses.sum())
+
+
 @dataclass
 class ToxicityChain:
     """The stems that matter, by hash, and one row of weights per category.
@@ -83,7 +96,7 @@ def telling_stems(counted: DataFrame, toxic: int, other: int, most: int) -> pd.D
     share, elsewhere = F.col("share"), F.col("elsewhere")
     spread = F.sqrt((share * (1 - share) + 1e-3) / toxic
                     + (elsewhere * (1 - elsewhere) + 1e-3) / other)
-    return (counted.select("toxic", F.explode("stems").alias("s")).groupBy("s.stem")
+    return (counted.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
             .agg((F.sum("toxic") / toxic).alias("share"),
                  (F.sum(1 - F.col("toxic")) / other).alias("elsewhere"))
             .withColumn("strength", F.abs(share - elsewhere) / spread).where("strength > 4")
@@ -123,23 +136,17 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, per_label: int = 2500
     least 2 % of toxic texts and ten times rarer elsewhere.  Rows without a
     text or label are left out; without both labels, no text is toxic.
     """
-    @F.pandas_udf("array<struct<stem:long,uses:long>>")
-    def count(texts: pd.Series) -> pd.Series:
-        rows = []
-        for text in texts:
-            counts: Counter[int] = Counter()
-            for word, n in Counter(WORDS.findall(text.lower())).items():
-                for stem in stems(word):
-                    counts[stem] += n
-            rows.append([{"stem": s, "uses": n} for s, n in counts.items()])
-        return pd.Series(rows, dtype=object)
+    @F.pandas_udf("struct<stems:array<long>,uses:array<long>,words:long>")
+    def count(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in parts:
+            for few in by_size(texts):
+                yield pd.DataFrame([stem_counts(t) for t in few], columns=["stems", "uses", "words"])
+        release_memory()
 
     sample = labelled_sample(docs, labels, "toxic", per_label)
     counted = materialise(sample.select(F.monotonically_increasing_id().alias("row"), "toxic",
-                                        count("text").alias("stems")), "stems")
-    words = F.aggregate("stems", F.lit(0).cast("long"), lambda total, s: total + F.when(
-        s["stem"].bitwiseAND(7) == 0, s["uses"]).otherwise(0))
-    rows = counted.select("row", "toxic", words.alias("words")).orderBy("row").toPandas()
+                                        count("text").alias("c")).select("row", "toxic", "c.*"), "stems")
+    rows = counted.select("row", "toxic", "words").orderBy("row").toPandas()
     toxic = rows["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return ToxicityChain(np.zeros(0, np.int64), [np.array([*[0.0] * k, -30.0])
@@ -147,7 +154,8 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, per_label: int = 2500
     telling = telling_stems(counted, int(toxic.sum()), int((~toxic).sum()), most_stems)
     chosen = docs.sparkSession.createDataFrame(
         list(enumerate(telling["stem"].tolist())), "column int, stem long")
-    found = (counted.select("row", F.explode("stems").alias("s")).select("row", "s.*")
+    found = (counted.select("row", F.explode(F.arrays_zip("stems", "uses")).alias("s"))
+             .select("row", F.col("s.stems").alias("stem"), "s.uses")
              .join(F.broadcast(chosen), "stem").select("row", "column", "uses").toPandas())
     uses = np.zeros((len(rows), len(telling)))
     uses[np.searchsorted(rows["row"], found["row"]), found["column"]] = found["uses"]
@@ -158,11 +166,11 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, per_label: int = 2500
                      telling["stem"].to_numpy(np.int64))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
-    """Add ``toxicity``, a struct with a probability for each category, to ``docs``.
+def toxicity_of(docs: DataFrame, model: ToxicityChain) -> Column:
+    """A struct with a probability for each category, for the whole ``text`` of ``docs``.
 
-    Whole texts are read and no other column.  A null text scores as an empty
-    one; equal texts score alike.
+    No other column is read.  A null text scores as an empty one; equal texts
+    score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -187,8 +195,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
             return model.predict(np.log1p(rows))
 
         for texts in parts:
-            found = [probabilities(texts.iloc[at:at + 500]) for at in range(0, len(texts), 500)]
-            yield pd.DataFrame(np.concatenate(found or [np.zeros((0, len(CATEGORIES)))]),
-                               columns=list(CATEGORIES))
+            for few in by_size(texts):
+                yield pd.DataFrame(probabilities(few), columns=list(CATEGORIES))
+        known.clear()
+        release_memory()
 
-    return docs.withColumn("toxicity", score(F.coalesce("text", F.lit(""))))
+    return score(F.coalesce("text", F.lit("")))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityChain) -> DataFrame:
+    """Add ``toxicity``, see ``toxicity_of``, to ``docs``; a column of that name is replaced."""
+    return docs.withColumn("toxicity", toxicity_of(docs, model))

@@ -288,3 +288,24 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
                           "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
     assert sorted(set(packed["doc_id"])) == [i for i in range(60) if i % 10]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(13)
+    rows = [(i, sentence(rng, "abcdefghij", 60), "aa", "mine", i, 0.5) for i in range(40)]
+    rows += [(3, rows[3][1], "aa", "again", 0, None), (90, None, None, "null", None, None)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, language string, toxicity long, score double")
+    docs.select("doc_id", "language", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")).write.parquet(
+        f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        got = sorted(map(repr, kept.where("doc_id < 90").collect()))
+        assert set(got) <= set(map(repr, docs.collect())), name
+        assert name == "toxicity" or len(got) == 41
+        assert kept.where("doc_id = 90").count() == (name != "language")
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+    assert corpus_pipeline.pack(spark, docs.where("false"), str(tmp_path)).count() == 0
