@@ -4,13 +4,14 @@
 the documents it keeps, with the columns of ``docs``; the last returns the
 packed pieces.  ``folder`` holds the tables that stages learn from.  Every
 stage's result is written and read again, so that a lost executor costs one
-stage at most.
+stage at most.  Other columns pass through whatever they are called.  A null text
+scores as an empty one; the language stage drops texts without a letter.  Repeated
+rows stay together or go together.  No documents give no sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tendero.llm import language, packing, queries, simhash, toxicity
 from tendero.session import materialise
@@ -19,14 +20,12 @@ from tendero.session import materialise
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose probability of being toxic is below one half."""
     model = toxicity.fit_toxicity_chain(docs, queries.labels(spark, folder))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.where(F.col("toxicity.toxic") < queries.TOXIC).select(docs.columns)
+    return docs.where(toxicity.toxicity_of(docs, model)["toxic"] < queries.TOXIC)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that are close enough to a language of the corpus."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
-    return found.where(~F.col("language.rejected")).select(docs.columns)
+    return docs.where(~language.language_of(docs, language.fit_language_model(docs))["rejected"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
