@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendero.operators import backtest
 from tendero.operators import budget as budget_ops
 from tendero.operators import clean, inventory, market, quality, reports, stock_reports
 from tendero.plans import filters, jobs
@@ -193,6 +194,11 @@ def client_product_history(spark: SparkSession, root: str, cliente_id: str = "C0
     return reports.client_product_history(layer_for(spark, root).summary, cliente_id, sku)
 
 
+def overview_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The general view for every choice of channel, region and category, as a stored table."""
+    return layer_for(spark, root).overview
+
+
 # -- sales reports ----------------------------------------------------------
 def header_totals(spark: SparkSession, root: str) -> DataFrame:
     """Headline units, value, kilos and lines for sell-in and sell-out."""
@@ -345,6 +351,11 @@ def market_forecast(spark: SparkSession, root: str, canal: str | None = None,
     return market.market_forecast(market_history(spark, root, canal, categoria), seed=seed)
 
 
+def forecast_backtest(spark: SparkSession, root: str, min_meses: int = 24) -> DataFrame:
+    """Every past forecast of each segment beside the volume that was sold."""
+    return backtest.forecast_backtest(_panel(spark, root), min_meses)
+
+
 def segment_market_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The six-month forecast for every channel-category segment at once."""
     return market.market_forecast(market.segment_history(_panel(spark, root)),

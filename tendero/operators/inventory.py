@@ -82,33 +82,24 @@ def opening_by_pair(opening_clean: DataFrame) -> DataFrame:
 
 
 def monthly_inventory_summary(sellin: DataFrame, sellout: DataFrame, opening_clean: DataFrame,
-                              products: DataFrame, weight_from: str = "opening") -> DataFrame:
+                              products: DataFrame) -> DataFrame:
     """Monthly closing stock per client and product, floored at zero.
 
-    Units and kilos carry separately.  With ``weight_from="opening"`` kilos
-    move by variation x unit weight only for pairs with an opening count
-    (others keep 0 kilos), the standard summary;
-    ``weight_from="product"`` weighs every pair by its product.
+    Units and kilos carry separately; kilos move by variation x unit weight.
     """
     flows = monthly_flows(sellin, sellout, dated_after_opening=True)
-    opening = opening_by_pair(opening_clean).select("cliente_id", "sku", "open_units",
-                                                    F.lit(True).alias("has_opening"))
+    opening = opening_by_pair(opening_clean).select("cliente_id", "sku", "open_units")
     weights = F.broadcast(products.select("sku", "peso_kg"))
     base = (flows.join(opening, ["cliente_id", "sku"], "left").join(weights, "sku", "left")
             .withColumn("unidades_inicial", zero_if_null(F.col("open_units")))
             .withColumn("kilos_inicial", F.col("unidades_inicial") * F.col("peso_kg"))
             .withColumn("variacion_inventario",
                         F.col("unidades_sell_in") - F.col("unidades_sell_out"))
-            .withColumn("__w", F.col("peso_kg") if weight_from == "product" else
-                        F.when(F.col("has_opening"), F.col("peso_kg")).otherwise(0.0))
-            .withColumn("__dk", F.col("variacion_inventario") * F.col("__w"))
-            .withColumn("__k0", F.coalesce(F.col("kilos_inicial"), F.lit(0.0))
-                        if weight_from == "product" else
-                        F.when(F.col("has_opening"), F.col("kilos_inicial")).otherwise(0.0)))
+            .withColumn("__dk", F.col("variacion_inventario") * F.col("peso_kg")))
     keys = ["cliente_id", "sku"]
     out = with_floored_balance(base, keys, "mes", "unidades_inicial", "variacion_inventario",
                                "unidades_inventario_final", "inventario_anterior")
-    out = with_floored_balance(out, keys, "mes", "__k0", "__dk", "kilos_inventario_final")
+    out = with_floored_balance(out, keys, "mes", "kilos_inicial", "__dk", "kilos_inventario_final")
     doh = monthly_doh(F.col("unidades_inventario_final"), F.col("unidades_sell_out"))
     return (out.withColumn("doh", doh)
             .withColumn("estado_abastecimiento", batch_status(F.col("doh")))

@@ -119,7 +119,6 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
             break
         flows = _month_rows(layer, month)
         base = (flows.join(opening, ["cliente_id", "sku"], "left").join(weights, "sku", "left")
-                .withColumn("has_opening", F.col("open_units").isNotNull())
                 .withColumn("unidades_inicial", zero_if_null(F.col("open_units")))
                 .withColumn("kilos_inicial", F.col("unidades_inicial") * F.col("peso_kg")))
         if previous is not None:
@@ -128,8 +127,6 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
         else:
             base = (base.withColumn("prev_units", F.lit(None).cast("double"))
                     .withColumn("prev_kilos", F.lit(None).cast("double")))
-        start_k = F.when(F.col("has_opening"), F.col("kilos_inicial")).otherwise(0.0)
-        w = F.when(F.col("has_opening"), F.col("peso_kg")).otherwise(0.0)
         var = F.col("unidades_sell_in") - F.col("unidades_sell_out")
         rows = (base.withColumn("inventario_anterior",
                                 F.coalesce("prev_units", "unidades_inicial"))
@@ -137,7 +134,7 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
                 .withColumn("unidades_inventario_final", F.greatest(
                     F.lit(0.0), F.col("inventario_anterior") + F.col("variacion_inventario")))
                 .withColumn("kilos_inventario_final", F.greatest(
-                    F.lit(0.0), F.coalesce(F.col("prev_kilos"), start_k) + var * w))
+                    F.lit(0.0), F.coalesce("prev_kilos", "kilos_inicial") + var * F.col("peso_kg")))
                 .withColumn("doh", monthly_doh(F.col("unidades_inventario_final"),
                                                F.col("unidades_sell_out")))
                 .withColumn("estado_abastecimiento", batch_status(F.col("doh"))))

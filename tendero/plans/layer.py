@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.operators import clean, inventory, resolve
+from tendero.operators import clean, inventory, overview, resolve
 from tendero.session import scratch_path
 from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS, read_raw
 
@@ -157,6 +157,11 @@ class CleanLayer:
     def pairs(self) -> DataFrame:
         return self._keep("pairs", lambda: inventory.pair_stock(self.reporting, self.opening))
 
+    @property
+    def overview(self) -> DataFrame:
+        return self._keep("overview", lambda: overview.overview_cube(
+            self.pairs, self.reporting, self.budget, self.clients, self.products))
+
 
 _LAYERS: dict[tuple[int, str], CleanLayer] = {}
 _LAYERS_LOCK = threading.Lock()

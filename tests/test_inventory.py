@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -41,12 +42,17 @@ def test_random_series_match_the_loop(spark):
 
 def test_monthly_summary_against_loop(spark, small):
     summary = api.monthly_inventory_summary(spark, small).toPandas()
+    weights = pd.read_parquet(f"{small}/product_master.parquet").set_index("sku").peso_kg
     assert not summary.duplicated(["mes", "cliente_id", "sku"]).any()
     for (_, _), g in summary.sort_values("mes").groupby(["cliente_id", "sku"]):
         opening = g.unidades_inicial.iloc[0]
         assert g.inventario_anterior.iloc[0] == opening
         assert g.unidades_inventario_final.tolist() == stepwise(opening,
                                                                 g.variacion_inventario.tolist())
+        weight = weights[g.sku.iloc[0]]
+        np.testing.assert_allclose(g.kilos_inventario_final, stepwise(
+            opening * weight, (g.variacion_inventario * weight).tolist()), rtol=1e-9, atol=1e-6)
+    assert summary[summary.unidades_inicial == 0].kilos_inventario_final.max() > 0
     assert (summary.unidades_inventario_final >= 0).all()
     assert (summary.kilos_inventario_final >= 0).all()
 
