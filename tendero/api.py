@@ -484,7 +484,7 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
 
 
 def incremental_file_load(spark: SparkSession, root: str, store: str | None = None,
-                          files_per_batch: int | None = None,
+                          files_per_batch: int = 1,
                           stop_after: int | None = None) -> DataFrame:
     """Load delivery files by name into file-keyed clean tables; re-loads replace."""
     return jobs.incremental_file_load(spark, root, store, files_per_batch, stop_after)

@@ -18,9 +18,10 @@ The work runs on distinct texts only.  Neither fuzzy rule compares every
 value with every master name: substring candidates come from an equi-join
 on the rarest character q-gram of the shorter side (a contained string
 shares all its q-grams), and similarity candidates from prefix filtering
-on character multisets (a pair reaching the ratio threshold must share a
-token among the rarest few of each side).  Both filters are exact: no pair
-that satisfies a rule is lost, and every candidate is verified.
+on numbered letter pairs, or single letters where little likeness is asked for
+(a pair reaching the ratio threshold must share a token among the rarest few
+of each side).  Both filters are exact: no pair that satisfies a rule is lost,
+and every candidate is verified.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from tendero.functions.similarity import similarity_ratio
 from tendero.functions.text import CLIENT_CODE_PATTERN, is_null_token, normalise_name
 
 SIMILARITY_CUTOFF = 0.65
-# Bar from which a value's candidates come from the shorter master prefixes.
-HIGH_BAR = 0.85
+# Bars from which a value is looked up by letter pairs in master prefixes cut for that bar.
+PAIR_BARS = (0.92, 0.85, 0.78, 0.72)
+# Names per key of the candidate join; the names of a key with more are dealt into blocks.
+CROWD = 500
 # Gram length of the substring index.
 QGRAM = 3
 
@@ -48,16 +51,27 @@ def _grams(s: Column) -> Column:
                               lambda i: F.substring(s, i, n))))
 
 
-def _char_tokens(s: Column) -> Column:
-    """Characters of ``s`` tagged with their occurrence number.
+def _numbered(parts: Column) -> Column:
+    """``parts`` tagged with their occurrence number.
 
-    The multiset intersection of two strings' characters is the set
-    intersection of their tokens, and bounds the matched characters M.
+    The multiset intersection of two strings' parts is the set intersection of
+    their tokens.
     """
-    chars = F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
-    return F.transform(chars, lambda c, i: F.concat(
+    return F.transform(parts, lambda c, i: F.concat(
         c, F.lit("\u0001"),
-        F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")))
+        F.size(F.filter(F.slice(parts, 1, i + 1), lambda x: x == c)).cast("string")))
+
+
+def _char_tokens(s: Column) -> Column:
+    """Numbered characters; those that two strings share bound their matched characters M."""
+    return _numbered(F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0)))
+
+
+def _pair_tokens(s: Column) -> Column:
+    """Numbered pairs of neighbouring characters, none for a single one."""
+    return _numbered(F.when(F.length(s) > 1, F.transform(
+        F.sequence(F.lit(1), F.length(s) - 1), lambda i: F.substring(s, i, 2)))
+        .otherwise(F.array().cast("array<string>")))
 
 
 def master_names(clients: DataFrame) -> DataFrame:
@@ -126,34 +140,95 @@ def _overlap_share(cutoff: Column | float) -> Column:
     return (c / 2) / (1 - c / 2) - F.lit(1e-6)
 
 
-def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
+def _shared_pairs(length: Column, bar: Column | float) -> Column:
+    """Least number of letter pairs that a string of ``length`` shares with any name at ``bar``.
+
+    Matched characters M form blocks with something unmatched between each two
+    of them, so there are at most U + 1 blocks for U unmatched characters, and M -
+    (U + 1) pairs lie within blocks.  With S characters in both strings, M >=
+    bar/2 x S and U <= (1 - bar) x S; S is at least 2 x length / (2 - bar).
+    """
+    b = bar if isinstance(bar, Column) else F.lit(bar)
+    return F.ceil((1.5 * b - 1) * 2 * length / (2 - b) - 1 - 1e-6).cast("int")
+
+
+def similar_candidates(values: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs that may reach each value's bar: (raw_value, norm, bar, name).
+
+    ``values``: (raw_value, norm, bar); ``names``: (name).  No pair whose ratio
+    is at least the value's bar is missing.  A value shares a token among the
+    rarest few of its own and of the name's, and few are enough where the bar is
+    high.
+    """
+    spread = values.sparkSession.sparkContext.defaultParallelism * 4
+    length = F.length("norm")
+    shared = _shared_pairs(length, F.col("bar"))
+    tier = F.coalesce(*[F.when((F.col("bar") >= t) & (shared >= 1), t) for t in PAIR_BARS], F.lit(0.0))
+    by_letter = length - F.floor(length * _overlap_share(F.col("bar"))) + 1
+    wanted = values.withColumn("tier", tier).select(
+        "raw_value", "norm", "bar", "tier",
+        F.when(F.col("tier") > 0, _pair_tokens(F.col("norm"))).otherwise(_char_tokens(F.col("norm")))
+        .alias("tokens"),
+        F.when(F.col("tier") > 0, length - shared).otherwise(by_letter).cast("int").alias("keep"))
+    own = F.length("name")
+    by_letter = own - F.floor(own * _overlap_share(SIMILARITY_CUTOFF)) + 1
+    options = F.array(
+        F.struct(F.lit(0.0).alias("tier"), _char_tokens(F.col("name")).alias("tokens"),
+                 by_letter.cast("int").alias("keep")),
+        *[F.struct(F.lit(t).alias("tier"), _pair_tokens(F.col("name")).alias("tokens"),
+                   (own - F.greatest(F.lit(1), _shared_pairs(own, t))).cast("int").alias("keep"))
+          for t in PAIR_BARS])
+    indexed = names.select("name", F.explode(options).alias("o")).select("name", "o.*")
+    uses = (indexed.select("tier", F.explode("tokens").alias("token")).groupBy("tier", "token")
+            .agg(F.count("*").alias("uses")))
+
+    def prefixes(rows: DataFrame, key: str) -> DataFrame:
+        """The ``keep`` rarest tokens of each row, as (key, tier, token)."""
+        ranked = (rows.select(key, "tier", "keep", F.explode("tokens").alias("token"))
+                  .join(uses, ["tier", "token"], "left").groupBy(key, "tier", "keep")
+                  .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"),
+                                                            "token"))).alias("t")))
+        return ranked.select(key, "tier", F.explode(F.slice("t", 1, F.greatest("keep", F.lit(0))))
+                             .alias("p")).select(key, "tier", F.col("p.token").alias("token"))
+
+    entries = prefixes(indexed, "name")
+    blocks = entries.groupBy("tier", "token").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("blocks"))
+    key = ["tier", "token", "block"]
+    entries = entries.join(blocks, ["tier", "token"]).select(
+        "name", "tier", "token", F.pmod(F.hash("name"), "blocks").alias("block"))
+    probes = prefixes(wanted, "raw_value").join(blocks, ["tier", "token"]).select(
+        "raw_value", "tier", "token", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    met = (probes.repartition(spread, *key).join(entries.repartition(spread, *key), key)
+           .select("raw_value", "name").distinct())
+    share = _overlap_share(F.col("bar"))
+    return met.join(values, "raw_value").where((length >= own * share) & (own >= length * share))
+
+
+def similar_matches(values: DataFrame, names: DataFrame,
+                    pin: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Best similar master name (ratio >= cutoff, ties to the larger name).
 
     ``values``: (raw_value, norm).  Returns (raw_value, sim_id, score).
 
     Exact in two passes.  A seed pass scores the masters that share one of
     the value's rarest 3-grams (cheap, and it nearly always finds the name a
-    variant came from).  Its best score s raises the value's own bar: any
-    better or tied master must share at least (s/2)/(1-s/2) of the value's
-    characters, so only the value's few rarest characters need to meet the
-    masters' prefixes in the candidate join.  Values without a seed above
-    the cutoff keep the cutoff as their bar.
+    variant came from).  Its best score raises the value's own bar, so the
+    second pass only meets names that could be as good.  Values without a seed
+    above the cutoff keep the cutoff as their bar.
     """
-    spark = values.sparkSession
-    spread = spark.sparkContext.defaultParallelism * 4
-    vals = values.select("raw_value", F.col("norm").alias("s"))
-    mast = names.select(F.col("name").alias("s"), "max_id")
+    pin = pin or _same
+    spread = values.sparkSession.sparkContext.defaultParallelism * 4
+    vals = values.select("raw_value", "norm")
+    mast = names.select("name").distinct()
 
     # character tokens of every string, computed once (higher-order array
     # functions are interpreted, so never per candidate pair)
-    value_tokens = vals.select("raw_value", _char_tokens(F.col("s")).alias("vt"))
-    name_tokens = mast.select(F.col("s").alias("name")).distinct().select(
-        "name", _char_tokens(F.col("name")).alias("nt"))
+    value_tokens = vals.select("raw_value", _char_tokens(F.col("norm")).alias("vt"))
+    name_tokens = mast.select("name", _char_tokens(F.col("name")).alias("nt"))
 
     def score(pairs: DataFrame) -> DataFrame:
-        la, lb = F.length("name"), F.length("norm")
         common = F.size(F.array_intersect("nt", "vt"))
-        bound = 2 * common >= (la + lb) * (SIMILARITY_CUTOFF - 1e-9)
+        bound = 2 * common >= (F.length("name") + F.length("norm")) * (F.col("bar") - 1e-9)
         with_tokens = pairs.join(value_tokens, "raw_value").join(name_tokens, "name")
         return (with_tokens.where(bound).drop("nt", "vt")
                 .repartition(spread, "raw_value", "name")
@@ -161,57 +236,19 @@ def similar_matches(values: DataFrame, names: DataFrame) -> DataFrame:
                 .where(F.col("score") >= SIMILARITY_CUTOFF))
 
     # seed pass: masters sharing one of the value's three rarest 3-grams
-    grams3 = (mast.select(F.col("s").alias("name"),
-                          F.explode(F.array_distinct(_grams(F.col("s")))).alias("gram"))
+    grams3 = (mast.select("name", F.explode(F.array_distinct(_grams(F.col("name")))).alias("gram"))
               .where(F.length("gram") == QGRAM))
     freq = grams3.groupBy("gram").agg(F.count("*").alias("freq"))
-    vgrams = (vals.select("raw_value", F.col("s").alias("norm"),
-                          F.explode(F.array_distinct(_grams(F.col("s")))).alias("gram"))
+    vgrams = (vals.select("raw_value", "norm", F.explode(F.array_distinct(_grams(F.col("norm")))).alias("gram"))
               .where(F.length("gram") == QGRAM).join(freq, "gram"))
     rare = vgrams.withColumn("r", F.row_number().over(
         Window.partitionBy("raw_value").orderBy("freq", "gram"))).where(F.col("r") <= 3)
-    seeds = score(rare.join(grams3, "gram").select("raw_value", "norm", "name").distinct())
-    bar = (vals.join(seeds.groupBy("raw_value").agg(F.max("score").alias("seed")), "raw_value",
-                     "left")
-           .withColumn("bar", F.greatest(F.lit(SIMILARITY_CUTOFF),
-                                         F.coalesce("seed", F.lit(SIMILARITY_CUTOFF)))))
-
-    # global token order: rarest characters first
-    docs = (vals.select("s").unionByName(mast.select("s")).distinct()
-            .select("s", F.explode(F.array_distinct(_char_tokens(F.col("s")))).alias("token")))
-    token_rank = (docs.groupBy("token").agg(F.count("*").alias("df"))
-                  .select("token", F.row_number().over(Window.orderBy("df", "token")).alias("r")))
-
-    def prefixes(df: DataFrame, cols: list[str], share: Column) -> DataFrame:
-        toks = (df.select(*cols, F.explode(_char_tokens(F.col("s"))).alias("token"))
-                .join(token_rank, "token"))
-        ranked = toks.groupBy(*cols).agg(
-            F.array_sort(F.collect_list(F.struct("r", "token"))).alias("t"))
-        ranked = ranked.join(df, cols)
-        keep = F.length("s") - F.floor(F.length("s") * share) + 1
-        return ranked.select(*cols, F.explode(F.slice("t", 1, keep)).alias("p")).select(
-            *cols, F.col("p.token").alias("token"))
-
-    # Values whose bar reaches HIGH_BAR meet master prefixes cut for HIGH_BAR
-    # (a pair at ratio >= bar shares >= share(bar) of the master's characters
-    # too); the others meet prefixes cut for the cutoff.
-    tier = (F.col("bar") >= HIGH_BAR).cast("int")
-    vp = (prefixes(bar.select("raw_value", "s", "bar"), ["raw_value", "s"],
-                   _overlap_share(F.col("bar")))
-          .join(bar.select("raw_value", tier.alias("tier")), "raw_value")
-          .withColumnRenamed("s", "norm").repartition(spread, "token"))
-    names_s = mast.select("s").distinct()
-    mp = (prefixes(names_s, ["s"], _overlap_share(SIMILARITY_CUTOFF)).withColumn("tier", F.lit(0))
-          .unionByName(prefixes(names_s, ["s"], _overlap_share(HIGH_BAR))
-                       .withColumn("tier", F.lit(1)))
-          .withColumnRenamed("s", "name").repartition(spread, "token"))
-    la, lb = F.length("name"), F.length("norm")
-    share = _overlap_share(SIMILARITY_CUTOFF)
-    pairs = (vp.join(mp, ["token", "tier"]).select("raw_value", "norm", "name")
-             .repartition(spread, "raw_value", "name").distinct()
-             .where((lb >= la * share) & (la >= lb * share)))
-    scored = score(pairs)
-    best = scored.groupBy("raw_value").agg(
+    seeds = score(rare.join(grams3, "gram").select(
+        "raw_value", "norm", "name", F.lit(SIMILARITY_CUTOFF).alias("bar")).distinct())
+    barred = pin(vals.join(seeds.groupBy("raw_value").agg(F.max("score").alias("seed")), "raw_value", "left")
+                 .select("raw_value", "norm",
+                         F.coalesce("seed", F.lit(SIMILARITY_CUTOFF)).alias("bar")))
+    best = score(pin(similar_candidates(barred, mast))).groupBy("raw_value").agg(
         F.max_by("name", F.struct("score", "name")).alias("name"), F.max("score").alias("score"))
     return best.join(names.select("name", F.col("max_id").alias("sim_id")), "name").select(
         "raw_value", "sim_id", "score")
@@ -242,7 +279,7 @@ def resolve_client_texts(raw_values: DataFrame, clients: DataFrame,
     after_exact = pending.join(exact, "raw_value", "left_anti")
     sub = pin(substring_matches(after_exact, names))
     after_sub = after_exact.join(sub, "raw_value", "left_anti")
-    sim = pin(similar_matches(after_sub, names).select("raw_value", "sim_id"))
+    sim = pin(similar_matches(pin(after_sub), names, pin).select("raw_value", "sim_id"))
 
     joined = (values.join(exact, "raw_value", "left").join(sub, "raw_value", "left")
               .join(sim, "raw_value", "left"))

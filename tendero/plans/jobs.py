@@ -8,7 +8,10 @@ small DataFrame describing what it wrote, read back from the written files.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,71 +177,101 @@ def _mapping_with_new_texts(layer: CleanLayer, rows: DataFrame) -> DataFrame:
     return known.unionByName(resolve.resolve_client_texts(new, layer.raw("client_master")))
 
 
+FILE_KEY = ["layout", "archivo"]
+# Small files keep a cluster busy only if several are loaded side by side.
+BATCHES_AT_ONCE = 4
+FILE_COLUMNS = "layout string, archivo string, carga string"
+
+
+def current_loads(spark: SparkSession, store: str) -> DataFrame | None:
+    """The load that counts for each file, and what the file held then; None before the first."""
+    ledger = read_if_stored(spark, f"{store}/archivos")
+    return None if ledger is None else ledger.groupBy(*FILE_KEY).agg(
+        F.max_by("carga", "orden").alias("carga"), F.max_by("contenido", "orden").alias("contenido"))
+
+
+def loaded_rows(spark: SparkSession, store: str, table: str = "limpio") -> DataFrame:
+    """The clean (``limpio``) or quarantined (``cuarentena``) rows of every file's last whole load."""
+    rows = read_if_stored(spark, f"{store}/{table}")
+    if rows is None:
+        return spark.createDataFrame([], FILE_COLUMNS)
+    # one row per delivery file
+    return rows.join(F.broadcast(current_loads(spark, store).select(*FILE_KEY, "carga")),
+                     [*FILE_KEY, "carga"], "left_semi")
+
+
 def incremental_file_load(spark: SparkSession, root: str, store: str | None = None,
-                          files_per_batch: int | None = None,
-                          stop_after: int | None = None) -> DataFrame:
+                          files_per_batch: int = 1, stop_after: int | None = None) -> DataFrame:
     """Load delivery files into clean tables keyed by file; re-loads replace.
 
-    Files are taken in name order, ``files_per_batch`` at a time (default:
-    every pending file in one batch).  Each batch's clean and quarantined
-    rows are written into one partition per (layout, file) with dynamic
-    partition overwrite.  A ledger records what each file held when it was
-    loaded: a restart skips loaded files, and a file delivered again with other
-    rows is loaded again and replaces its own.  Client texts that no earlier
+    New and changed files are standardised once, split by file, and then loaded
+    in name order in batches of ``files_per_batch``, a few of them at once.
+    Every load of a file has a mark of its own.  Its clean and quarantined rows
+    are written first, and an entry in the ledger then makes it the load that
+    counts (:func:`loaded_rows`), so a stop leaves earlier loads in force and
+    costs only the batches under way.  Nothing of an earlier load remains visible, even if
+    the new one has no clean or no quarantined rows.  Client texts that no earlier
     file had are resolved on the way.
     """
     layer = layer_for(spark, root)
     store = store or scratch_path(spark, "file-load")
-    clean_path, quarantine_path, ledger_path = (f"{store}/limpio", f"{store}/cuarentena",
-                                                f"{store}/archivos")
     std = clean.union_all([clean.standardise_layout(layer.raw(t), l)
                            .withColumn("archivo", F.col("archivo_origen"))
                            for t, l in INCREMENTAL_LAYOUTS.items()])
     content = F.sum(F.xxhash64(*std.columns).cast("decimal(38,0)")).cast("string")
-    files = [tuple(r) for r in std.where(F.col("archivo").isNotNull()).groupBy("layout", "archivo")
-             .agg(content.alias("contenido")).orderBy("archivo", "layout").collect()]
-    ledger = read_if_stored(spark, ledger_path)
-    done = set() if ledger is None else {tuple(r) for r in ledger.groupBy("layout", "archivo").agg(
-        F.max_by("contenido", "cargado")).collect()}
-    pending = [f for f in files if f not in done]
-    size = files_per_batch or max(len(pending), 1)
-    batches = [pending[i:i + size] for i in range(0, len(pending), size)]
-    if stop_after is not None:
-        batches = batches[:stop_after]
-
-    def replace(rows: DataFrame, path: str) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("layout", "archivo").parquet(path))
-
-    for batch in batches:
-        chosen = spark.createDataFrame(batch, "layout string, archivo string, contenido string")
-        rows = std.join(F.broadcast(chosen), ["layout", "archivo"], "left_semi")
-        resolved = clean.resolve_and_weigh(rows, _mapping_with_new_texts(layer, rows),
-                                           layer.products)
-        tag = F.col("file_tag")
-        cleaned = resolved.select(
-            "layout", "archivo", "fecha_factura", tag.alias("file_tag"), "cliente_id", "sku",
-            "unidades_vendidas", "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta",
-            "responsable_comercial", "comentario", "archivo_origen", "mes").dropDuplicates()
-        replace(cleaned, clean_path)
-        quarantined = rows.join(F.broadcast(layer.products.select("sku")), "sku", "left_anti")
-        replace(quarantined.select("layout", "archivo", "sku_texto", "sku", "cliente_texto",
-                                   "fecha_texto", F.col("unidades_vendidas").alias("unidades"),
-                                   F.col("valor_venta").alias("valor")), quarantine_path)
-        (chosen.withColumn("cargado", F.current_timestamp())
-         .write.mode("append").parquet(ledger_path))
-    loaded = spark.read.parquet(ledger_path).select("layout", "archivo").distinct()
-
-    def per_file(path: str, name: str) -> DataFrame:
-        return spark.read.schema("layout string, archivo string").parquet(path).groupBy(
-            "layout", "archivo").agg(F.count("*").alias(name))
-
-    return (loaded.join(per_file(clean_path, "filas_limpias"), ["layout", "archivo"], "left")
-            .join(per_file(quarantine_path, "filas_cuarentena"), ["layout", "archivo"], "left")
-            .select("layout", "archivo",
-                    F.coalesce("filas_limpias", F.lit(0)).cast("long").alias("filas_limpias"),
-                    F.coalesce("filas_cuarentena", F.lit(0)).cast("long")
-                    .alias("filas_cuarentena")))
+    files = std.where(F.col("archivo").isNotNull()).groupBy(*FILE_KEY).agg(content.alias("contenido"))
+    loads = current_loads(spark, store)
+    if loads is not None:
+        files = files.join(loads.select(*FILE_KEY, "contenido"), [*FILE_KEY, "contenido"], "left_anti")
+    pending = [tuple(r) for r in files.select(*FILE_KEY, "contenido").orderBy("archivo", "layout").collect()]
+    batches = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)][:stop_after]
+    if batches:
+        _load_batches(layer, std, batches, store)
+    loads = current_loads(spark, store)
+    if loads is None:
+        return spark.createDataFrame([], "layout string, archivo string, filas_limpias long, "
+                                         "filas_cuarentena long")
+
+    def per_file(table: str, name: str) -> DataFrame:
+        return loaded_rows(spark, store, table).groupBy(*FILE_KEY).agg(F.count("*").alias(name))
+
+    return (loads.join(per_file("limpio", "filas_limpias"), FILE_KEY, "left")
+            .join(per_file("cuarentena", "filas_cuarentena"), FILE_KEY, "left")
+            .select(*FILE_KEY, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                 for c in ("filas_limpias", "filas_cuarentena")]))
+
+
+def _load_batches(layer: CleanLayer, std: DataFrame, batches: list[list[tuple[str, str, str]]],
+                  store: str) -> None:
+    """Load each batch of (layout, file, content) from the standardised rows ``std``."""
+    spark = layer.spark
+    chosen = spark.createDataFrame([f for batch in batches for f in batch],
+                                   "layout string, archivo string, contenido string")
+    rows = materialise(std.join(F.broadcast(chosen), FILE_KEY, "left_semi"), "deliveries", FILE_KEY)
+    mapping = materialise(_mapping_with_new_texts(layer, rows), "client-names")
+    ledger = read_if_stored(spark, f"{store}/archivos")
+    done = 0 if ledger is None else ledger.agg(F.max("orden")).first()[0]
+
+    def load_batch(number: int, batch: list[tuple[str, str, str]]) -> None:
+        load = uuid.uuid4().hex
+        of_batch = reduce(or_, [(F.col("layout") == layout) & (F.col("archivo") == name)
+                                for layout, name, _ in batch])
+        delivered = rows.where(of_batch).withColumn("carga", F.lit(load))
+        cleaned = clean.resolve_and_weigh(delivered, mapping, layer.products).select(
+            *FILE_KEY, "carga", "fecha_factura", "file_tag", "cliente_id", "sku", "unidades_vendidas",
+            "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta", "responsable_comercial",
+            "comentario", "archivo_origen", "mes").dropDuplicates()
+        quarantined = delivered.join(F.broadcast(layer.products.select("sku")), "sku", "left_anti").select(
+            *FILE_KEY, "carga", "sku_texto", "sku", "cliente_texto", "fecha_texto",
+            F.col("unidades_vendidas").alias("unidades"), F.col("valor_venta").alias("valor"))
+        for table, part in (("limpio", cleaned), ("cuarentena", quarantined)):
+            part.write.mode("append").partitionBy(*FILE_KEY, "carga").parquet(f"{store}/{table}")
+        spark.createDataFrame([(*file, load, number) for file in batch],
+                              "layout string, archivo string, contenido string, carga string, orden long"
+                              ).coalesce(1).write.mode("append").parquet(f"{store}/archivos")
+
+    with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
+        list(pool.map(load_batch, range(done + 1, done + 1 + len(batches)), batches))
 
 
 # -- dashboard refresh ------------------------------------------------------

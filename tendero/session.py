@@ -93,12 +93,13 @@ def read_if_stored(spark: SparkSession, path: str, schema=None):
     return reader.parquet(path)
 
 
-def materialise(df, name: str):
+def materialise(df, name: str, partitions: list[str] | None = None):
     """Write a DataFrame once under the checkpoint root and read it back.
 
     Cuts the lineage like a checkpoint, computes the data a single time, and
     pins results that must not change if recomputed (sampled boundaries).
+    ``partitions`` names columns to store it by.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partitions or []).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

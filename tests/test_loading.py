@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tendero import api
+from tendero.plans import jobs
 from tendero.plans.filters import FilterSpec
 from tendero.session import checkpoint_root
 from tendero.sources.sinks import as_spreadsheet_text
@@ -41,8 +42,34 @@ def test_redelivered_file_replaces_its_rows(spark, small, tmp_path):
              for r in api.incremental_file_load(spark, changed, store).collect()}
     assert before[(layout, name)] > 5 >= after.pop((layout, name)) > 0
     assert after == {k: v for k, v in before.items() if k != (layout, name)}
-    rows = spark.read.parquet(f"{store}/limpio").where(F.col("archivo") == name)
-    assert rows.where("cliente_id is null").count() == 0
+    rows = jobs.loaded_rows(spark, store).where(F.col("archivo") == name)
+    assert rows.where("cliente_id is null").count() == 0 < rows.count()
+
+
+def test_nothing_of_an_earlier_load_remains(spark, small, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    sales = spark.read.parquet(f"{small}/sellout_b.parquet")
+    first, second, third = sorted(r[0] for r in sales.select("archivo_origen").distinct().collect())[:3]
+    name = F.col("archivo_origen")
+    # made up for the test: every file starts with one unknown SKU; later the first file has only
+    # unknown ones, the second none
+    known = sales.where(name.isin(first, second, third)).where("producto_sku rlike '^10[0-9]{4}$'")
+    strange = known.dropDuplicates(["archivo_origen"]).withColumn("producto_sku", F.lit("199999"))
+    monkeypatch.setattr(jobs, "INCREMENTAL_LAYOUTS", {"sellout_b": jobs.INCREMENTAL_LAYOUTS["sellout_b"]})
+
+    def load(folder, **options):
+        return {r["archivo"]: (r["filas_limpias"], r["filas_cuarentena"])
+                for r in api.incremental_file_load(spark, folder, store, **options).collect()}
+
+    one = changed_copy(spark, small, tmp_path / "one", "sellout_b", lambda _: known.union(strange))
+    two = changed_copy(spark, small, tmp_path / "two", "sellout_b", lambda _: known.where(
+        name != first).union(strange.where(name != second)))
+    assert set(load(one, stop_after=2)) == {first, second}  # stopped: whole files only
+    before = load(one)
+    assert set(before) == {first, second, third} and all(a > 0 and b == 1 for a, b in before.values())
+    after = load(two)
+    assert after == {first: (0, 1), second: (before[second][0], 0), third: before[third]}
+    assert load(two) == after
 
 
 def test_stream_survives_a_batch_of_repeats(spark, small, tmp_path):

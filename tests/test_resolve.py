@@ -1,10 +1,12 @@
 """Client-name resolution against a brute-force cascade over every master name."""
 
 import difflib
+import random
 import re
 
 import pandas as pd
 
+from tendero.operators import resolve
 from tendero.operators.resolve import resolve_client_texts
 from tendero.plans.layer import CleanLayer
 from tendero.sources.raw import read_raw
@@ -62,3 +64,22 @@ def test_sample_texts_match_brute_force(spark, small):
     texts = [r[0] for r in layer.sales_std.select("cliente_texto").distinct().collect()]
     master = read_raw(spark, small, "client_master").toPandas()
     _check(spark, texts, master)
+
+
+def test_candidates_hold_every_pair_that_reaches_its_bar(spark, monkeypatch):
+    monkeypatch.setattr(resolve, "CROWD", 7)
+    rng = random.Random(3)
+    names = sorted({"".join(rng.choices("aábcdnst", k=rng.randint(1, 14))) for _ in range(300)})
+    values = []
+    for i, name in enumerate(names):  # made up: letters dropped, swapped in or moved
+        text = list(name)
+        for _ in range(rng.randint(0, 2)):
+            text.insert(rng.randrange(len(text) + 1), text.pop(rng.randrange(len(text))))
+            text[rng.randrange(len(text))] = rng.choice("abxn")
+        values.append((str(i), "".join(text), rng.choice([0.65, 0.72, 0.8, 0.88, 0.95])))
+    found = {(r.raw_value, r.name) for r in resolve.similar_candidates(
+        spark.createDataFrame(values, "raw_value string, norm string, bar double"),
+        spark.createDataFrame([(n,) for n in names], "name string")).collect()}
+    wanted = {(key, name) for key, text, bar in values for name in names
+              if difflib.SequenceMatcher(None, name, text, autojunk=False).ratio() >= bar}
+    assert len(wanted) > 200 and wanted <= found
