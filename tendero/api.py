@@ -346,9 +346,17 @@ def ar3_fit(spark: SparkSession, root: str, canal: str | None = None,
 
 
 def market_forecast(spark: SparkSession, root: str, canal: str | None = None,
-                    categoria: str | None = None, seed: str = "fitted_row") -> DataFrame:
-    """Six-month market forecast split into company and competitor volumes."""
-    return market.market_forecast(market_history(spark, root, canal, categoria), seed=seed)
+                    categoria: str | None = None, seed: str = "fitted_row",
+                    report: str | None = None) -> DataFrame:
+    """Six-month market forecast split into company and competitor volumes.
+
+    Its report, with months as yyyy-MM, is written as CSV to the folder
+    ``report`` (default: a new one).
+    """
+    forecast = materialise(market.market_forecast(
+        market_history(spark, root, canal, categoria), seed=seed), "forecast")
+    jobs.write_forecast_report(spark, forecast, report)
+    return forecast
 
 
 def forecast_backtest(spark: SparkSession, root: str, min_meses: int = 24) -> DataFrame:
@@ -372,7 +380,8 @@ def market_history_and_forecast(spark: SparkSession, root: str, canal: str | Non
 def forecast_report_text(spark: SparkSession, root: str, canal: str | None = None,
                          categoria: str | None = None) -> DataFrame:
     """The six-month forecast as a report to read, one line a month."""
-    return market.forecast_report_text(market_forecast(spark, root, canal, categoria))
+    return market.forecast_report_text(market.market_forecast(
+        market_history(spark, root, canal, categoria)))
 
 
 def market_section(spark: SparkSession, root: str, canales: tuple[str, ...] = (),
@@ -490,12 +499,6 @@ def incremental_file_load(spark: SparkSession, root: str, store: str | None = No
     return jobs.incremental_file_load(spark, root, store, files_per_batch, stop_after)
 
 
-def write_forecast_report(spark: SparkSession, root: str, out: str | None = None,
-                          canal: str | None = None, categoria: str | None = None) -> DataFrame:
-    """Write the six-month forecast report (yyyy-MM months) as CSV; return it."""
-    return jobs.write_forecast_report(spark, root, out, canal, categoria)
-
-
 def dashboard_refresh(spark: SparkSession, root: str,
                       spec: filters.FilterSpec | None = None) -> DataFrame:
     """Recompute every dashboard report for one filter setting; rows per report."""

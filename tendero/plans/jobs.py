@@ -353,11 +353,9 @@ def load_csv_deliveries(spark: SparkSession, root: str) -> DataFrame:
         "comentario", "archivo_origen", "mes"), "deliveries")
 
 
-def write_forecast_report(spark: SparkSession, root: str, out: str | None = None,
-                          canal: str | None = None, categoria: str | None = None) -> DataFrame:
-    """Write the six-month forecast as a headed CSV with yyyy-MM months; return it."""
-    history = market.market_history(layer_for(spark, root).raw("market_panel"), canal, categoria)
-    report = market.forecast_report(market.market_forecast(history))
+def write_forecast_report(spark: SparkSession, forecast: DataFrame, out: str | None = None) -> str:
+    """Write a six-month forecast as a headed CSV with yyyy-MM months; return its folder."""
     out = out or scratch_path(spark, "forecast-report")
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(out)
-    return spark.read.option("header", True).schema(report.schema).csv(out)
+    (market.forecast_report(forecast).orderBy("paso").coalesce(1)
+     .write.mode("overwrite").option("header", True).csv(out))
+    return out

@@ -112,15 +112,21 @@ class CleanLayer:
             return resolve.resolve_client_texts(texts, self.raw("client_master"), self._pin)
         return self._keep("client_mapping", build)
 
+    def _with_quarantine(self, rows: DataFrame) -> DataFrame:
+        """``rows``, once the rows that cleaning leaves out are stored."""
+        if self.materialise:
+            self.quarantine
+        return rows
+
     @property
     def sellin(self) -> DataFrame:
-        return self._keep("sellin", lambda: clean.consolidate_sellin(
-            self.standardised(SELLIN_LAYOUTS), self.client_mapping, self.products))
+        return self._keep("sellin", lambda: self._with_quarantine(clean.consolidate_sellin(
+            self.standardised(SELLIN_LAYOUTS), self.client_mapping, self.products)))
 
     @property
     def sellout(self) -> DataFrame:
-        return self._keep("sellout", lambda: clean.consolidate_sellout(
-            self.standardised(SELLOUT_LAYOUTS), self.client_mapping, self.products))
+        return self._keep("sellout", lambda: self._with_quarantine(clean.consolidate_sellout(
+            self.standardised(SELLOUT_LAYOUTS), self.client_mapping, self.products)))
 
     @property
     def quarantine(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows
 from tendero import api
 from tendero.operators import clean, quality
+from tendero.plans.layer import CleanLayer
 
 RAW = ["client_master", "product_master", "opening_stock", "sales_budget", "sellin_a",
        "sellin_b", "sellin_c", "sellout_a", "sellout_b"]
@@ -77,3 +78,11 @@ def test_build_writes_clean_and_work_tables(spark, small, tmp_path):
     assert written["sell_in"] == api.consolidate_sellin(spark, small).count()
     assert written["cuarentena"] == api.unknown_sku_quarantine(spark, small).count()
     assert len(written) == 10
+
+
+def test_cleaning_stores_what_it_leaves_out(spark, small):
+    layer = CleanLayer(spark, small)
+    kept = layer.sellout.count()
+    stored = spark.read.parquet(f"{layer.folder}/quarantine")
+    assert kept > 0 and stored.where("layout = 'sellout_a'").count() > 0
+    assert stored.count() == api.unknown_sku_quarantine(spark, small).count()

@@ -87,5 +87,7 @@ def test_latest_seed_starts_after_the_last_month(spark, medium):
 
 
 def test_forecast_report_is_written_with_month_text(spark, small, tmp_path):
-    report = api.write_forecast_report(spark, small, str(tmp_path / "report")).toPandas()
-    assert len(report) == 6 and report.mes.str.fullmatch(r"\d{4}-\d{2}").all()
+    forecast = api.market_forecast(spark, small, report=str(tmp_path / "report")).toPandas()
+    report = spark.read.option("header", True).csv(str(tmp_path / "report")).toPandas()
+    assert report.mes.tolist() == [str(f)[:7] for f in forecast.sort_values("paso").fecha]
+    np.testing.assert_allclose(report.mercado.astype(float), forecast.sort_values("paso").mercado)

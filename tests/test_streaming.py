@@ -1,8 +1,12 @@
 """Streaming jobs end in the same tables as their batch counterparts."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tendero import api
+from tendero.streaming import ingest
+from test_loading import changed_copy
 
 
 def test_stream_ingest_equals_batch(spark, small, tmp_path):
@@ -22,3 +26,47 @@ def test_daily_stream_equals_batch(spark, small, tmp_path):
         F.count("*").alias("esperadas"))
     joined = daily.join(expected, ["fecha", "cliente_id"], "full_outer")
     assert joined.where(~F.col("esperadas").eqNullSafe(F.col("lineas"))).count() == 0
+
+
+def test_totals_are_current_after_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest.RunningTotals, "COMPACT_EVERY", 3)
+    totals = ingest.RunningTotals(spark, str(tmp_path / "totals"), ["k"], ["n"])
+    want: dict[str, float] = {}
+    for batch in range(-1, 8):
+        new = {key: float(batch + i) for i, key in enumerate("abcdef") if (batch + i) % 3}
+        for key, n in new.items():
+            want[key] = want.get(key, 0.0) + n
+        rows = spark.createDataFrame(list(new.items()), "k string, n double")
+        totals.add(rows, batch)
+        totals.add(rows, batch)  # run again after a failure
+        assert {r.k: r.n for r in totals.current().collect()} == want
+
+
+def test_stock_table_is_right_after_a_stop(spark, small, tmp_path, monkeypatch):
+    two_files = changed_copy(spark, small, tmp_path / "two", "sellout_a",
+                             lambda sales: sales.repartition(2))
+    store, process = str(tmp_path / "stock"), ingest.BatchCleaner.process
+
+    def stop_at_second(self, rows, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped for the test")
+        return process(self, rows, batch_id)
+
+    monkeypatch.setattr(ingest.BatchCleaner, "process", stop_at_second)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        api.stream_running_stock(spark, two_files, store)
+    monkeypatch.undo()
+    stock: dict = {}
+    for r in api.opening_stock_clean(spark, small).collect():
+        stock[r.cliente_id, r.sku] = stock.get((r.cliente_id, r.sku), 0) + r.unidades_inventario
+    first = spark.read.parquet(f"{store}/filas/batch=0").where(
+        "fecha_factura > '2024-12-31' and cliente_id is not null and unidades_vendidas is not null")
+    for r in first.collect():
+        change = r.unidades_vendidas if r.flujo == "Sell-In" else -r.unidades_vendidas
+        stock[r.cliente_id, r.sku] = stock.get((r.cliente_id, r.sku), 0) + change
+    got = {(r.cliente_id, r.sku): r.stock_unidades for r in ingest.running_stock(spark, store).collect()}
+    assert {k: v for k, v in got.items() if v} == {k: v for k, v in stock.items() if v > 0}
+    after = api.stream_running_stock(spark, two_files, store).toPandas()
+    total = api.current_stock(spark, small).first()
+    assert after.stock_unidades.sum() == pytest.approx(total.unidades)
+    assert after.stock_kilos.sum() == pytest.approx(total.kilos)
