@@ -181,20 +181,28 @@ FILE_KEY = ["layout", "archivo"]
 # Small files keep a cluster busy only if several are loaded side by side.
 BATCHES_AT_ONCE = 4
 FILE_COLUMNS = "layout string, archivo string, carga string"
+LEDGER_COLUMNS = f"{FILE_COLUMNS}, contenido string, orden long"
+LOADED_COLUMNS = {
+    "limpio": "fecha_factura date, file_tag int, cliente_id string, sku long, unidades_vendidas double, "
+              "kilos_vendidos double, kilos_vendidos_calculados double, valor_venta double, "
+              "responsable_comercial string, comentario string, archivo_origen string, mes date",
+    "cuarentena": "sku_texto string, sku long, cliente_texto string, fecha_texto string, "
+                  "unidades double, valor double"}
 
 
 def current_loads(spark: SparkSession, store: str) -> DataFrame | None:
     """The load that counts for each file, and what the file held then; None before the first."""
-    ledger = read_if_stored(spark, f"{store}/archivos")
+    ledger = read_if_stored(spark, f"{store}/archivos", LEDGER_COLUMNS)
     return None if ledger is None else ledger.groupBy(*FILE_KEY).agg(
         F.max_by("carga", "orden").alias("carga"), F.max_by("contenido", "orden").alias("contenido"))
 
 
 def loaded_rows(spark: SparkSession, store: str, table: str = "limpio") -> DataFrame:
     """The clean (``limpio``) or quarantined (``cuarentena``) rows of every file's last whole load."""
-    rows = read_if_stored(spark, f"{store}/{table}")
+    columns = f"{LOADED_COLUMNS[table]}, {FILE_COLUMNS}"
+    rows = read_if_stored(spark, f"{store}/{table}", columns)
     if rows is None:
-        return spark.createDataFrame([], FILE_COLUMNS)
+        return spark.createDataFrame([], columns)
     # one row per delivery file
     return rows.join(F.broadcast(current_loads(spark, store).select(*FILE_KEY, "carga")),
                      [*FILE_KEY, "carga"], "left_semi")
@@ -249,26 +257,26 @@ def _load_batches(layer: CleanLayer, std: DataFrame, batches: list[list[tuple[st
                                    "layout string, archivo string, contenido string")
     rows = materialise(std.join(F.broadcast(chosen), FILE_KEY, "left_semi"), "deliveries", FILE_KEY)
     mapping = materialise(_mapping_with_new_texts(layer, rows), "client-names")
-    ledger = read_if_stored(spark, f"{store}/archivos")
+    ledger = read_if_stored(spark, f"{store}/archivos", LEDGER_COLUMNS)
     done = 0 if ledger is None else ledger.agg(F.max("orden")).first()[0]
 
     def load_batch(number: int, batch: list[tuple[str, str, str]]) -> None:
         load = uuid.uuid4().hex
         of_batch = reduce(or_, [(F.col("layout") == layout) & (F.col("archivo") == name)
                                 for layout, name, _ in batch])
-        delivered = rows.where(of_batch).withColumn("carga", F.lit(load))
+        delivered = rows.where(of_batch)
         cleaned = clean.resolve_and_weigh(delivered, mapping, layer.products).select(
-            *FILE_KEY, "carga", "fecha_factura", "file_tag", "cliente_id", "sku", "unidades_vendidas",
-            "kilos_vendidos", "kilos_vendidos_calculados", "valor_venta", "responsable_comercial",
+            *FILE_KEY, "fecha_factura", "file_tag", "cliente_id", "sku", "unidades_vendidas", "kilos_vendidos",
+            "kilos_vendidos_calculados", "valor_venta", "responsable_comercial",
             "comentario", "archivo_origen", "mes").dropDuplicates()
         quarantined = delivered.join(F.broadcast(layer.products.select("sku")), "sku", "left_anti").select(
-            *FILE_KEY, "carga", "sku_texto", "sku", "cliente_texto", "fecha_texto",
+            *FILE_KEY, "sku_texto", "sku", "cliente_texto", "fecha_texto",
             F.col("unidades_vendidas").alias("unidades"), F.col("valor_venta").alias("valor"))
         for table, part in (("limpio", cleaned), ("cuarentena", quarantined)):
-            part.write.mode("append").partitionBy(*FILE_KEY, "carga").parquet(f"{store}/{table}")
-        spark.createDataFrame([(*file, load, number) for file in batch],
-                              "layout string, archivo string, contenido string, carga string, orden long"
-                              ).coalesce(1).write.mode("append").parquet(f"{store}/archivos")
+            part.write.partitionBy(*FILE_KEY).parquet(f"{store}/{table}/carga={load}")
+        spark.createDataFrame([(*file, number) for file in batch],
+                              "layout string, archivo string, contenido string, orden long"
+                              ).coalesce(1).write.parquet(f"{store}/archivos/carga={load}")
 
     with ThreadPoolExecutor(BATCHES_AT_ONCE) as pool:
         list(pool.map(load_batch, range(done + 1, done + 1 + len(batches)), batches))
