@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tendero.operators import backtest
 from tendero.operators import budget as budget_ops
-from tendero.operators import clean, inventory, market, quality, reports, stock_reports
+from tendero.operators import (clean, inventory, market, period_reach, quality, reports, stock_history,
+                               stock_reports)
 from tendero.plans import filters, jobs
 from tendero.plans.layer import layer_for
 from tendero.session import materialise
@@ -160,6 +161,24 @@ def opening_stock_depletion(spark: SparkSession, root: str) -> DataFrame:
     return stock_reports.opening_stock_depletion(layer.reporting, layer.opening, layer.products)
 
 
+def stock_age(spark: SparkSession, root: str, fecha: str | None = None) -> DataFrame:
+    """Units on hand at the end of ``fecha`` by the day they were delivered."""
+    layer = layer_for(spark, root)
+    return stock_history.stock_age(layer.reporting, layer.opening, layer.products, fecha)
+
+
+def stockout_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Every run of days on which a client had none of a product, and the sales lost."""
+    layer = layer_for(spark, root)
+    return stock_history.stockout_spells(layer.reporting, layer.opening)
+
+
+def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Closing stock of closed months that late rows changed."""
+    layer = layer_for(spark, root)
+    return stock_history.closed_month_restatement(layer.sellin, layer.sellout, layer.opening)
+
+
 def supply_risk(spark: SparkSession, root: str) -> DataFrame:
     """Products, sell-in units and rows at stock-out or over-stock risk."""
     return inventory.supply_risk(layer_for(spark, root).summary)
@@ -224,7 +243,7 @@ def filtered_sales(spark: SparkSession, root: str,
 def facet_options(spark: SparkSession, root: str,
                   spec: filters.FilterSpec | None = None) -> DataFrame:
     """Values of each dimension still available under the other filters."""
-    return filters.facet_options(layer_for(spark, root).reporting, spec or filters.FilterSpec())
+    return filters.facet_options(layer_for(spark, root).choices, spec or filters.FilterSpec())
 
 
 def month_options(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +288,11 @@ def client_product_scorecard(spark: SparkSession, root: str,
                                             layer.products, exclude_sentinel)
 
 
+def reach_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Clients that sold a product and its median line, for every range of months."""
+    return period_reach.reach_any_period(layer_for(spark, root).sellout_summaries)
+
+
 def sell_through_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
     """Sell-out units as a percentage of sell-in units per month and channel."""
     return reports.sell_through_by_channel_month(layer_for(spark, root).reporting)

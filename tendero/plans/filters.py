@@ -97,14 +97,21 @@ def filtered_budget(budget: DataFrame, spec: FilterSpec, clients: DataFrame) ->
     return rows.select(budget.columns)
 
 
-def facet_options(reporting: DataFrame, spec: FilterSpec) -> DataFrame:
+def sold_combinations(reporting: DataFrame) -> DataFrame:
+    """Each combination of dimension values that sell-in rows of a month have, once."""
+    return (reporting.where(F.col("flujo") == "Sell-In")
+            .select("flujo", "mes_txt", *DIMENSIONS).distinct())
+
+
+def facet_options(combinations: DataFrame, spec: FilterSpec) -> DataFrame:
     """For each dimension, its values still available under the other filters.
 
-    One pass over sell-in rows: each row emits (dimension, value) for the
-    dimensions whose other filters it passes, then a distributed distinct.
+    ``combinations`` comes from :func:`sold_combinations`: repeated sales of a
+    product to a client in a month say nothing new here.  Each combination emits
+    (dimension, value) for the dimensions whose other filters it passes.
     """
-    lo, hi = month_bounds(reporting, spec)
-    rows = reporting.where((F.col("flujo") == "Sell-In") & F.col("mes_txt").between(lo, hi))
+    lo, hi = month_bounds(combinations, spec)
+    rows = combinations.where(F.col("mes_txt").between(lo, hi))
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"),
                                F.when(dimension_predicate(spec, skip=d), F.col(d)).alias("valor"))
                       for d in DIMENSIONS])

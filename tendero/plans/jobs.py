@@ -341,7 +341,7 @@ def dashboard_reports(spark: SparkSession, root: str,
         "monthly_product_table": inventory.monthly_product_table(
             summary, layer.clients, layer.products),
         "daily_inventory": inventory.daily_inventory(rows, opening),
-        "facet_options": filters.facet_options(layer.reporting, spec),
+        "facet_options": filters.facet_options(layer.choices, spec),
         "market_section": market.market_section(panel),
     }
 

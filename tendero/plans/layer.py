@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendero.operators import clean, inventory, overview, resolve
+from tendero.operators import clean, inventory, overview, period_reach, resolve
+from tendero.plans import filters
 from tendero.session import scratch_path
 from tendero.sources.raw import SELLIN_LAYOUTS, SELLOUT_LAYOUTS, read_raw
 
@@ -153,6 +154,15 @@ class CleanLayer:
         return self._keep("reporting", lambda: clean.reporting_rows(
             self.sellin, self.sellout, self.clients, self.products))
 
+    @property
+    def choices(self) -> DataFrame:
+        """The combinations of dimension values that were sold in each month."""
+        return self._keep("choices", lambda: filters.sold_combinations(self.reporting))
+
+    @property
+    def sellout_summaries(self) -> DataFrame:
+        return self._keep("sellout_summaries", lambda: period_reach.monthly_summaries(self.sellout))
+
     # -- inventory ---------------------------------------------------------
     @property
     def summary(self) -> DataFrame:
