@@ -33,15 +33,20 @@ class CleanLayer:
                          "reporting": "mes_txt", "transactions": "mes"}
 
     def __init__(self, spark: SparkSession, root: str, materialise: bool = True,
-                 reader: Callable[[SparkSession, str, str], DataFrame] = read_raw):
+                 reader: Callable[[SparkSession, str, str], DataFrame] = read_raw,
+                 stored: dict[str, DataFrame] | None = None, known_names: DataFrame | None = None):
+        """``stored`` gives shared tables that need no build, by name; ``known_names`` holds
+        client texts resolved before against the same client master."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.materialise = materialise
         self.reader = reader
-        self._frames: dict[str, DataFrame] = {}
+        self.known_names = known_names
+        self._frames: dict[str, DataFrame] = dict(stored or {})
         self._lock = threading.RLock()
         self._folder: str | None = None
         self._pins = 0
+        self._written: list[str] = []
 
     # -- helpers -----------------------------------------------------------
     def _keep(self, name: str, build) -> DataFrame:
@@ -52,7 +57,8 @@ class CleanLayer:
                 if self.materialise:
                     if self._folder is None:
                         self._folder = scratch_path(self.spark, "layer")
-                    path = f"{self._folder}/{name}"
+                    path = self.path_of(name)
+                    self._written.append(name)
                     writer = df.write.mode("errorifexists")
                     part = self.MONTH_PARTITIONED.get(name)
                     if part:
@@ -79,12 +85,25 @@ class CleanLayer:
         """Where this layer's shared tables were written (None before the first)."""
         return self._folder
 
+    def path_of(self, name: str) -> str:
+        """Where this layer stores the shared table ``name``."""
+        return f"{self._folder}/{name}"
+
+    def scratch_tables(self, wanted: set[str]) -> list[str]:
+        """Folders that this layer wrote on the way to the ``wanted`` tables."""
+        return [self.path_of(name) for name in self._written if name not in wanted]
+
     # -- masters -----------------------------------------------------------
     @property
     def products(self) -> DataFrame:
         """Product master, one row per sku (fixed-size dimension)."""
         return clean.product_dimension(self.raw("product_master"))
 
+    @property
+    def product_rows(self) -> DataFrame:
+        """The product master as it came, stored with the clean tables."""
+        return self._keep("product_rows", lambda: self.raw("product_master"))
+
     @property
     def clients_clean(self) -> DataFrame:
         return self._keep("clients_clean", lambda: clean.clean_client_master(
@@ -110,7 +129,14 @@ class CleanLayer:
         def build():
             texts = self._keep("client_texts", lambda: self.sales_std.select(
                 F.col("cliente_texto").alias("raw_value")).distinct())
-            return resolve.resolve_client_texts(texts, self.raw("client_master"), self._pin)
+            known = self.known_names
+            if known is not None:
+                texts = self._pin(texts.where(F.col("raw_value").isNotNull()).join(
+                    known, "raw_value", "left_anti"))
+                if texts.isEmpty():
+                    return known
+            found = resolve.resolve_client_texts(texts, self.raw("client_master"), self._pin)
+            return found if known is None else known.unionByName(found)
         return self._keep("client_mapping", build)
 
     def _with_quarantine(self, rows: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isDirectory()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this session."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def read_if_stored(spark: SparkSession, path: str, schema=None):
     """The Parquet table at ``path``, or None if nothing was written there yet.
 
