@@ -2,8 +2,8 @@
 
 A paragraph is a line of text; a longer line counts as several paragraphs of
 ``PARAGRAPH`` characters.  Paragraphs are hashed, ``SECTION`` neighbouring
-hashes make the hash of a section, all sections make the root.  Equal roots
-mean equal texts; where roots differ, following the differing branches leads
+hashes make the hash of a section, all sections make the root.  Every hash has
+128 bits, so that equal roots mean equal texts in any corpus; where roots differ, following the differing branches leads
 to the first edited paragraph without comparing texts.  Everything here is a
 column expression.
 """
@@ -22,18 +22,18 @@ SECTION = 16
 def merkle_tree(text: Column) -> Column:
     """Struct of ``root`` (32 hex digits), ``sections`` and ``paragraphs`` (hashes in order)."""
     lines = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{PARAGRAPH}}}\n?|\n"), F.lit(0))
-    leaves = F.transform(lines, lambda line: F.xxhash64(line))
+    leaves = F.transform(lines, lambda line: F.md5(line))
     tree = F.transform(F.array(leaves), lambda p: F.struct(p.alias("paragraphs"), F.transform(
         F.sequence(F.lit(0), F.floor((F.size(p) - 1) / SECTION).cast("int"), F.lit(1)),
-        lambda i: F.xxhash64(F.slice(p, i * SECTION + 1, SECTION))).alias("sections")))[0]
-    empty = F.struct(F.expr("cast(array() as array<bigint>)").alias("paragraphs"),
-                     F.expr("cast(array() as array<bigint>)").alias("sections"))
+        lambda i: F.md5(F.concat_ws("", F.slice(p, i * SECTION + 1, SECTION)))).alias("sections")))[0]
+    empty = F.struct(F.expr("cast(array() as array<string>)").alias("paragraphs"),
+                     F.expr("cast(array() as array<string>)").alias("sections"))
     return F.when(text == "", empty).otherwise(tree)
 
 
 def root(tree: Column) -> Column:
     """The fingerprint of a text: the hash of its section hashes."""
-    return F.md5(F.concat_ws(",", F.transform(tree["sections"], lambda s: s.cast("string"))))
+    return F.md5(F.concat_ws("", tree["sections"]))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import random
 import zlib
 
@@ -72,6 +74,27 @@ def test_fingerprints_tell_equal_texts_and_find_edits(spark, odd_docs, no_docs):
     assert merkle.compare_with_edits(no_docs).count() == 0
 
 
+def test_fingerprints_equal_a_plain_tree(spark):
+    texts = ["", "one", "one\n\ntwo\n", "ñ" * 200, "\n".join(f"line {i % 70}" for i in range(90)),
+             "\n".join(f"line {i}" for i in range(40, 130))]
+
+    def hashes(parts):
+        return [hashlib.md5(part.encode()).hexdigest() for part in parts]
+
+    def plain(text):
+        lines = hashes(re.findall(r"[^\n]{1,64}\n?|\n", text))
+        sections = hashes("".join(lines[i:i + 16]) for i in range(0, len(lines), 16))
+        return set(lines), hashes(["".join(sections)])[0]
+
+    pairs = [(a, b) for a in texts for b in texts]
+    trees = [merkle.merkle_tree(F.col(c)) for c in "ab"]
+    for r in spark.createDataFrame(pairs, "a string, b string").select(
+            "a", "b", merkle.root(trees[0]).alias("root"), merkle.likeness(*trees).alias("near")).collect():
+        (a, root), (b, _) = plain(r["a"]), plain(r["b"])
+        assert r["root"] == root
+        assert r["near"] == (1 if r["a"] == r["b"] else pytest.approx(len(a & b) / max(len(a), len(b))))
+
+
 def test_late_edit_is_found_down_the_branches(spark):
     old = "\n".join(f"line {i}" for i in range(100))
     row = spark.createDataFrame([(old, old.replace("line 77", "new 77"))], "a string, b string").select(
