@@ -20,15 +20,30 @@ SECTION = 16
 
 
 def merkle_tree(text: Column) -> Column:
-    """Struct of ``root`` (32 hex digits), ``sections`` and ``paragraphs`` (hashes in order)."""
+    """Struct of ``paragraphs`` and ``sections``, the hashes of each in order."""
     lines = F.regexp_extract_all(text, F.lit(rf"[^\n]{{1,{PARAGRAPH}}}\n?|\n"), F.lit(0))
-    leaves = F.transform(lines, lambda line: F.md5(line))
+    return _grown(F.transform(lines, lambda line: F.md5(line)), text == "")
+
+
+def _grown(leaves: Column, is_empty: Column) -> Column:
+    """The tree over paragraph hashes."""
     tree = F.transform(F.array(leaves), lambda p: F.struct(p.alias("paragraphs"), F.transform(
         F.sequence(F.lit(0), F.floor((F.size(p) - 1) / SECTION).cast("int"), F.lit(1)),
         lambda i: F.md5(F.concat_ws("", F.slice(p, i * SECTION + 1, SECTION)))).alias("sections")))[0]
     empty = F.struct(F.expr("cast(array() as array<string>)").alias("paragraphs"),
                      F.expr("cast(array() as array<string>)").alias("sections"))
-    return F.when(text == "", empty).otherwise(tree)
+    return F.when(is_empty, empty).otherwise(tree)
+
+
+def packed(text: Column) -> Column:
+    """The paragraph hashes of a text as plain bytes, the smallest form to send a tree in."""
+    return F.unhex(F.concat_ws("", merkle_tree(text)["paragraphs"]))
+
+
+def unpacked(hashes: Column) -> Column:
+    """The tree whose paragraph hashes were packed."""
+    leaves = F.regexp_extract_all(F.lower(F.hex(hashes)), F.lit(".{32}"), F.lit(0))
+    return _grown(leaves, F.length(hashes) == 0)
 
 
 def root(tree: Column) -> Column:
@@ -91,7 +106,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                         ["no_id", "id"])
              .select(F.col("for_no_id").alias("no_id"), F.col("for_id").alias("id"),
                      F.struct(F.expr("substring(text, 1, take)").alias("head"),
-                              merkle_tree(F.col("text")).alias("tree")).alias("next"))
+                              packed(F.col("text")).alias("hashes")).alias("next"))
              .groupBy("no_id", "id").agg(F.min("next").alias("next")))
     edited = F.expr("concat(substring(text, 1, n_chars - n_chars div 3), "
                     "substring(next.head, 1, n_chars div 3))")
@@ -102,4 +117,4 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                     F.col("n_chars").cast("long").alias("n_chars"), "edited",
                     merkle_tree(F.col("text")).alias("tree"),
                     merkle_tree(F.col("edited")).alias("edited_tree"),
-                    F.col("next.tree").alias("next_tree")))
+                    unpacked(F.col("next.hashes")).alias("next_tree")))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import random
+import re
 import zlib
 
 import numpy as np
@@ -89,9 +89,10 @@ def test_fingerprints_equal_a_plain_tree(spark):
     pairs = [(a, b) for a in texts for b in texts]
     trees = [merkle.merkle_tree(F.col(c)) for c in "ab"]
     for r in spark.createDataFrame(pairs, "a string, b string").select(
-            "a", "b", merkle.root(trees[0]).alias("root"), merkle.likeness(*trees).alias("near")).collect():
+            "a", "b", merkle.root(trees[0]).alias("root"), merkle.likeness(*trees).alias("near"),
+            merkle.unpacked(merkle.packed(F.col("a"))).eqNullSafe(trees[0]).alias("sent")).collect():
         (a, root), (b, _) = plain(r["a"]), plain(r["b"])
-        assert r["root"] == root
+        assert r["root"] == root and r["sent"]
         assert r["near"] == (1 if r["a"] == r["b"] else pytest.approx(len(a & b) / max(len(a), len(b))))
 
 
