@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendero.operators import backtest
+from tendero.operators import alerts, assortment, backtest
 from tendero.operators import budget as budget_ops
-from tendero.operators import (clean, inventory, market, period_reach, quality, reports, stock_history,
-                               stock_reports)
+from tendero.operators import (clean, inventory, market, period_reach, quality, reports, resolve,
+                               stock_history, stock_reports, supply)
+from tendero.operators import sellout_forecast as sellout_model
 from tendero.plans import filters, jobs
 from tendero.plans.layer import layer_for
 from tendero.session import materialise
@@ -179,6 +180,13 @@ def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
     return stock_history.closed_month_restatement(layer.sellin, layer.sellout, layer.opening)
 
 
+def supply_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The next supply round: transfers within a region and new deliveries, as a written table."""
+    layer = layer_for(spark, root)
+    held = stock_reports.next_opening_stock(layer.summary, layer.opening, layer.products)
+    return materialise(supply.supply_plan(layer.summary, held, layer.clients, layer.products), "supply-plan")
+
+
 def supply_risk(spark: SparkSession, root: str) -> DataFrame:
     """Products, sell-in units and rows at stock-out or over-stock risk."""
     return inventory.supply_risk(layer_for(spark, root).summary)
@@ -293,6 +301,28 @@ def reach_any_period(spark: SparkSession, root: str) -> DataFrame:
     return period_reach.reach_any_period(layer_for(spark, root).sellout_summaries)
 
 
+def assortment_gaps(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Per client, the products that most similar clients buy and it doesn't."""
+    layer = layer_for(spark, root)
+    return assortment.assortment_gaps(layer.reporting, layer.clients, n)
+
+
+def sellout_drop_alerts(spark: SparkSession, root: str, umbral: float = 50.0) -> DataFrame:
+    """Sharp falls of sell-out by channel, category of a channel and client."""
+    return alerts.sellout_drop_alerts(layer_for(spark, root).reporting, umbral)
+
+
+def sellout_reporting_gaps(spark: SparkSession, root: str, dias_min: int = 14) -> DataFrame:
+    """Stretches in which a client kept buying but reported no sell-out."""
+    return alerts.sellout_reporting_gaps(layer_for(spark, root).reporting, dias_min)
+
+
+def sellout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Six months of expected sell-out per client and product, with a test on the latest three."""
+    monthly = sellout_model.monthly_sellout(layer_for(spark, root).reporting)
+    return sellout_model.sellout_forecast(materialise(monthly, "monthly-sellout"))
+
+
 def sell_through_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
     """Sell-out units as a percentage of sell-in units per month and channel."""
     return reports.sell_through_by_channel_month(layer_for(spark, root).reporting)
@@ -480,6 +510,12 @@ def unresolved_client_names(spark: SparkSession, root: str) -> DataFrame:
     return quality.unresolved_client_names(layer.sales_std, layer.client_mapping)
 
 
+def confusable_clients(spark: SparkSession, root: str, umbral: float = 0.9) -> DataFrame:
+    """Pairs of clients whose names are so alike that sales can be booked to the wrong one."""
+    return resolve.confusable_clients(layer_for(spark, root).clients, umbral,
+                                      lambda df: materialise(df, "names"))
+
+
 def sales_validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per sales layout: rows, repeats and defect counts."""
     layer = layer_for(spark, root)

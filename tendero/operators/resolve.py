@@ -152,11 +152,12 @@ def _shared_pairs(length: Column, bar: Column | float) -> Column:
     return F.ceil((1.5 * b - 1) * 2 * length / (2 - b) - 1 - 1e-6).cast("int")
 
 
-def similar_candidates(values: DataFrame, names: DataFrame) -> DataFrame:
+def similar_candidates(values: DataFrame, names: DataFrame,
+                       lowest_bar: float = SIMILARITY_CUTOFF) -> DataFrame:
     """Pairs that may reach each value's bar: (raw_value, norm, bar, name).
 
     ``values``: (raw_value, norm, bar); ``names``: (name).  No pair whose ratio
-    is at least the value's bar is missing.  A value shares a token among the
+    is at least the value's bar is missing, if no bar is below ``lowest_bar``.  A value shares a token among the
     rarest few of its own and of the name's, and few are enough where the bar is
     high.
     """
@@ -171,7 +172,7 @@ def similar_candidates(values: DataFrame, names: DataFrame) -> DataFrame:
         .alias("tokens"),
         F.when(F.col("tier") > 0, length - shared).otherwise(by_letter).cast("int").alias("keep"))
     own = F.length("name")
-    by_letter = own - F.floor(own * _overlap_share(SIMILARITY_CUTOFF)) + 1
+    by_letter = own - F.floor(own * _overlap_share(lowest_bar)) + 1
     options = F.array(
         F.struct(F.lit(0.0).alias("tier"), _char_tokens(F.col("name")).alias("tokens"),
                  by_letter.cast("int").alias("keep")),
@@ -292,3 +293,32 @@ def resolve_client_texts(raw_values: DataFrame, clients: DataFrame,
               .when(code_rule, F.upper("norm"))
               .otherwise(F.coalesce("exact_id", "sub_id", "sim_id", "raw_value")))
     return joined.select("raw_value", client.alias("cliente_id"), rule.alias("rule"))
+
+
+def confusable_clients(clients: DataFrame, umbral: float = 0.9,
+                       pin: Callable[[DataFrame], DataFrame] = _same) -> DataFrame:
+    """Pairs of clients whose normalised names are alike by at least ``umbral`` (above 0).
+
+    ``clients`` has one row per cliente_id.  Likeness can depend on which name
+    comes first; the larger value counts.  Distinct names are compared, and only
+    then is every name replaced by the clients that hold it.
+    """
+    held = pin(clients.where(F.col("cliente").isNotNull()).select(
+        "cliente_id", "ciudad", normalise_name(F.col("cliente")).alias("name")))
+    names = pin(held.select("name").distinct())
+    wanted = names.select(F.col("name").alias("raw_value"), F.col("name").alias("norm"),
+                          F.lit(umbral).alias("bar"))
+    met = similar_candidates(wanted, names, umbral).where(F.col("name") != F.col("norm")).select(
+        F.least("name", "norm").alias("a"), F.greatest("name", "norm").alias("b")).distinct()
+    alike = (met.withColumn("similitud", F.greatest(similarity_ratio(F.col("a"), F.col("b")),
+                                                    similarity_ratio(F.col("b"), F.col("a"))))
+             .where(F.col("similitud") >= umbral)
+             .unionByName(names.select(F.col("name").alias("a"), F.col("name").alias("b"),
+                                       F.lit(1.0).alias("similitud"))))
+    one, other = (held.select(F.col("name").alias(side), F.col("cliente_id").alias(f"id_{side}"),
+                              F.col("ciudad").alias(f"ciudad_{side}")) for side in ("a", "b"))
+    return (alike.join(one, "a").join(other, "b")
+            .where((F.col("a") != F.col("b")) | (F.col("id_a") < F.col("id_b")))
+            .select(F.least("id_a", "id_b").alias("cliente_id_1"), F.greatest("id_a", "id_b").alias("cliente_id_2"),
+                    "similitud", F.coalesce(F.col("ciudad_a") == F.col("ciudad_b"), F.lit(False))
+                    .alias("misma_ciudad")))

@@ -83,3 +83,23 @@ def test_candidates_hold_every_pair_that_reaches_its_bar(spark, monkeypatch):
     wanted = {(key, name) for key, text, bar in values for name in names
               if difflib.SequenceMatcher(None, name, text, autojunk=False).ratio() >= bar}
     assert len(wanted) > 200 and wanted <= found
+
+
+def test_confusable_clients_match_brute_force(spark, small):
+    master = {r.cliente_id: r for r in read_raw(spark, small, "client_master").collect()}
+    # made up: namesakes, empty names and one letter changed
+    extra = [("X1", "Minimercado Quiño", "Cali"), ("X2", "MINIMERCADO Quito", "Cali"),
+             ("X3", "mini mercado quito", None), ("X4", " ", "Cali"), ("X5", "", "cali")]
+    rows = [(r.cliente_id, r.cliente, r.ciudad) for r in master.values()] + extra
+    table = spark.createDataFrame(rows, "cliente_id string, cliente string, ciudad string")
+    for umbral in (0.9, 0.6):
+        want = {}
+        for i, (a, name, city) in enumerate(rows):
+            for b, other, town in rows[i + 1:]:
+                x, y = (t.lower().replace(" ", "") for t in (name, other))
+                alike = max(difflib.SequenceMatcher(None, p, q, autojunk=False).ratio() for p, q in ((x, y), (y, x)))
+                if alike >= umbral:
+                    want[min(a, b), max(a, b)] = (alike, city is not None and city == town)
+        got = resolve.confusable_clients(table, umbral).collect()
+        assert {(r.cliente_id_1, r.cliente_id_2): (r.similitud, r.misma_ciudad) for r in got} == want
+        assert len(got) == len(want) > 3
