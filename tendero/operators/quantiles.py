@@ -64,12 +64,11 @@ def order_statistics(counts: DataFrame, places: DataFrame, keys: list[str]) -> D
                         ).select(*keys, "idx", "v")
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """One row per group with a column per named probability (null without values)."""
-    counts = materialise(df.where(F.col(value).isNotNull() & ~F.isnan(value))
-                         .groupBy(*keys, F.col(value).cast("double").alias("v"))
-                         .agg(F.count("*").alias("c")), "counts")
+def quantiles_of_counts(counts: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """One row per group with a column per named probability.
+
+    ``counts`` is as for :func:`order_statistics`.
+    """
     # wanted 0-based positions: floor and ceil of p * (n - 1)
     wanted = counts.groupBy(*keys).agg(F.sum("c").alias("n")).select(*keys, F.explode(F.array(*[
         F.struct(F.lit(name).alias("name"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
@@ -79,6 +78,14 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     ends = places.join(order_statistics(counts, places, keys), [*keys, "idx"]).groupBy(
         *keys, "name", "pos").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     part = F.col("pos") - F.floor("pos")
-    wide = ends.groupBy(*keys).pivot("name", list(probs)).agg(
+    return ends.groupBy(*keys).pivot("name", list(probs)).agg(
         F.first(F.when(part == 0, F.col("lo")).otherwise(F.col("lo") + part * (F.col("hi") - F.col("lo")))))
-    return df.select(*keys).distinct().join(wide, keys, "left")
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str,
+                    probs: dict[str, float]) -> DataFrame:
+    """One row per group with a column per named probability (null without values)."""
+    counts = materialise(df.where(F.col(value).isNotNull() & ~F.isnan(value))
+                         .groupBy(*keys, F.col(value).cast("double").alias("v"))
+                         .agg(F.count("*").alias("c")), "counts")
+    return df.select(*keys).distinct().join(quantiles_of_counts(counts, keys, probs), keys, "left")

@@ -1,5 +1,7 @@
 """Distribution reports against exact NumPy computations."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
@@ -60,3 +62,28 @@ def test_approximate_reports_within_bounds(spark, small):
     exact = out.groupby(["mes", "sku"]).cliente_id.nunique().rename("e").reset_index()
     m = approx.merge(exact, on=["mes", "sku"])
     assert len(m) == len(exact) and (m.clientes == m.e).all()
+
+
+def test_profile_of_every_column(spark, odd):
+    tables = {"sell_in": api.consolidate_sellin, "sell_out": api.consolidate_sellout,
+              "clientes": api.clean_client_master, "inventario_inicial": api.opening_stock_clean}
+    got = {(r.tabla, r.columna): r for r in api.column_profile(spark, odd).collect()}
+    for name, table in tables.items():
+        df = table(spark, odd)
+        rows = df.collect()
+        for column, kind in df.dtypes:
+            values = [r[column] for r in rows if r[column] is not None]
+            r = got[name, column]
+            assert (r.conteo, r.unicos) == (len(values), len(set(values)))
+            if kind in ("string", "date"):
+                texts = Counter(str(v) for v in values)
+                top = min(texts, key=lambda t: (-texts[t], t), default=None)
+                assert (r.top, r.frecuencia) == (top, texts[top] if texts else None)
+                assert r.media is None and r.desviacion is None and r.p50 is None
+            elif values:
+                x = np.array(values, float)
+                want = [x.mean(), x.min(), *np.quantile(x, [0.25, 0.5, 0.75]), x.max()]
+                np.testing.assert_allclose([r.media, r.minimo, r.p25, r.p50, r.p75, r.maximo], want, rtol=1e-9)
+                if len(x) > 1:
+                    np.testing.assert_allclose(r.desviacion, x.std(ddof=1), rtol=1e-9, atol=1e-12)
+                assert r.top is None and r.frecuencia is None

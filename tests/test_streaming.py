@@ -5,6 +5,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tendero import api
+from tendero.plans.layer import layer_for
+from tendero.sources.raw import SELLOUT_LAYOUTS
 from tendero.streaming import ingest
 from test_loading import changed_copy
 
@@ -18,6 +20,30 @@ def test_stream_ingest_equals_batch(spark, small, tmp_path):
     assert again.count() == batch.count()
 
 
+@pytest.mark.parametrize("fingerprint", [None, 7])
+def test_rows_of_earlier_batches_are_not_stored_again(spark, small, tmp_path, monkeypatch, fingerprint):
+    if fingerprint:  # all rows look alike until they are compared in full
+        monkeypatch.setattr(ingest, "row_fingerprint", lambda: F.lit(fingerprint).cast("long"))
+    layer = layer_for(spark, small)
+    cleaner = ingest.BatchCleaner(layer, str(tmp_path / "store"))
+    sales = layer.standardised(SELLOUT_LAYOUTS).withColumn("flujo", F.lit("Sell-Out"))
+    early, late = (sales.where(F.col("file_tag") == tag) for tag in (1, 2))
+    first = cleaner.process(early, 0).count()
+    assert first > 0 and cleaner.process(early, 1).count() == 0
+    both = cleaner.process(early.unionByName(late), 2).count()
+    assert cleaner.process(early.unionByName(late), 2).count() == both  # run again after a failure
+    assert first + both == api.consolidate_sellout(spark, small).count()
+
+
+def test_new_rows_are_not_compared_with_stored_ones(spark, small, tmp_path, monkeypatch):
+    layer = layer_for(spark, small)
+    cleaner = ingest.BatchCleaner(layer, str(tmp_path / "store"))
+    monkeypatch.setattr(ingest, "_null_safe_anti", None)
+    for batch, layout in enumerate(SELLOUT_LAYOUTS):
+        rows = layer.standardised([layout]).withColumn("flujo", F.lit("Sell-Out"))
+        assert cleaner.process(rows, batch).count() > 0
+
+
 def test_daily_stream_equals_batch(spark, small, tmp_path):
     daily = api.stream_daily_sellin(spark, small, str(tmp_path / "daily"))
     rows = api.consolidate_sellin(spark, small).where(
