@@ -106,8 +106,10 @@ def inventory_month_close(spark: SparkSession, root: str, store: str | None = No
     store = store or scratch_path(spark, "month-close")
     summary_path, state_path, ledger_path = (f"{store}/resumen", f"{store}/estado",
                                              f"{store}/meses")
-    months = [r[0] for r in inventory.monthly_flows(layer.sellin, layer.sellout, True)
-              .select(F.date_format("mes", "yyyy-MM-dd")).distinct().orderBy(1).collect()]
+    # both tables are stored by month, so no column needs reading for this
+    months = [r[0] for r in layer.sellin.select("mes").union(layer.sellout.select("mes"))
+              .where(inventory.after_opening("mes")).select(F.date_format("mes", "yyyy-MM-dd"))
+              .distinct().orderBy(1).collect()]
     ledger = read_if_stored(spark, ledger_path)
     done = set() if ledger is None else {r[0] for r in ledger.collect()}
     opening = inventory.opening_by_pair(layer.opening)
