@@ -85,6 +85,19 @@ def test_candidates_hold_every_pair_that_reaches_its_bar(spark, monkeypatch):
     assert len(wanted) > 200 and wanted <= found
 
 
+def test_close_names_meet_few_others(spark):
+    rng = random.Random(5)
+    parts = [a + b for a in "bcdfglmnprstv" for b in "aeiou"]
+    # made-up client names that share their first word and ending
+    names = sorted({"distribuidora" + "".join(rng.choices(parts, k=5)) + "s.a.s." for _ in range(3000)})
+    values = [(n, n[:16] + n[17:], 0.98) for n in names[::10]]
+    found = [(r.raw_value, r.name) for r in resolve.similar_candidates(
+        spark.createDataFrame(values, "raw_value string, norm string, bar double"),
+        spark.createDataFrame([(n,) for n in names], "name string")).collect()]
+    assert {(n, n) for n, _, _ in values} <= set(found)
+    assert len(found) < 2 * len(values)
+
+
 def test_confusable_clients_match_brute_force(spark, small):
     master = {r.cliente_id: r for r in read_raw(spark, small, "client_master").collect()}
     # made up: namesakes, empty names and one letter changed
