@@ -1,5 +1,6 @@
 """Zero-floored running inventory against a stepwise loop."""
 
+import os
 import random
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tendero import api
 from tendero.operators.inventory import with_floored_balance
+from tendero.plans import jobs
 
 
 def stepwise(opening, changes):
@@ -68,6 +70,20 @@ def test_month_close_resumes_to_the_same_table(spark, small, tmp_path):
     pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9)
 
 
+def test_month_close_works_each_month_out_once(spark, small, tmp_path, monkeypatch):
+    drawn = F.udf(lambda: float(int.from_bytes(os.urandom(3), "big")), "double").asNondeterministic()
+    month_rows = jobs._month_rows
+    # made-up units that differ whenever they are worked out anew
+    monkeypatch.setattr(jobs, "_month_rows", lambda layer, month: month_rows(layer, month).withColumn(
+        "unidades_sell_in", drawn()))
+    store = str(tmp_path / "close")
+    api.inventory_month_close(spark, small, store, stop_after=1)
+    stored, carried = (spark.read.parquet(f"{store}/{table}").toPandas().sort_values(["cliente_id", "sku"])
+                       for table in ("resumen", "estado"))
+    assert len(stored) > 0
+    assert stored.unidades_inventario_final.tolist() == carried.prev_units.tolist()
+
+
 def test_current_stock_equals_sum_of_streamed_pairs(spark, small):
     stock = api.current_stock(spark, small).first()
     pairs = api.stream_running_stock(spark, small)
