@@ -98,6 +98,25 @@ def test_close_names_meet_few_others(spark):
     assert len(found) < 2 * len(values)
 
 
+def test_texts_that_lack_one_letter_are_searched_once(spark, monkeypatch):
+    rng = random.Random(6)
+    parts = [a + b for a in "bcdfglmnprstv" for b in "aeiou"]
+    # made-up client names; of each text one letter or one accent is missing
+    names = sorted({"tienda" + "".join(rng.choices(parts, k=3)) + "ró" for _ in range(300)})
+    lacking = [n[:8] + n[9:] for n in names[::10]]
+    plain = [n[:-1] + "o" for n in names[::10]]
+    searched, search = [], resolve.similar_candidates
+    monkeypatch.setattr(resolve, "similar_candidates", lambda values, known: (
+        searched.extend(r.raw_value for r in values.collect()), search(values, known))[1])
+    found = {r.raw_value: r.sim_id for r in resolve.similar_matches(
+        spark.createDataFrame([(v, v) for v in lacking + plain], "raw_value string, norm string"),
+        spark.createDataFrame([(n, n) for n in names], "name string, max_id string"),
+        lambda df: df.localCheckpoint()).collect()}
+    assert found == {v: max((difflib.SequenceMatcher(None, n, v, autojunk=False).ratio(), n) for n in names)[1]
+                     for v in lacking + plain}
+    assert sorted(searched) == sorted(set(plain))
+
+
 def test_confusable_clients_match_brute_force(spark, small):
     master = {r.cliente_id: r for r in read_raw(spark, small, "client_master").collect()}
     # made up: namesakes, empty names and one letter changed
