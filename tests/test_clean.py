@@ -86,3 +86,12 @@ def test_cleaning_stores_what_it_leaves_out(spark, small):
     stored = spark.read.parquet(f"{layer.folder}/quarantine")
     assert kept > 0 and stored.where("layout = 'sellout_a'").count() > 0
     assert stored.count() == api.unknown_sku_quarantine(spark, small).count()
+
+
+def test_sales_rows_are_not_sorted_to_find_their_client(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0, None)],
+                                 "cliente_texto string, sku long, unidades_vendidas double, fecha_factura date")
+    mapping = spark.createDataFrame([("a", "C0000001")], "raw_value string, cliente_id string")
+    products = spark.createDataFrame([(1, 0.5)], "sku long, peso_kg double")
+    plan = clean.resolve_and_weigh(rows, mapping, products)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
