@@ -6,6 +6,7 @@ import re
 
 import pandas as pd
 
+from tendero.functions import similarity
 from tendero.operators import resolve
 from tendero.operators.resolve import resolve_client_texts
 from tendero.plans.layer import CleanLayer
@@ -135,3 +136,21 @@ def test_confusable_clients_match_brute_force(spark, small):
         got = resolve.confusable_clients(table, umbral).collect()
         assert {(r.cliente_id_1, r.cliente_id_2): (r.similitud, r.misma_ciudad) for r in got} == want
         assert len(got) == len(want) > 3
+
+
+def test_only_names_that_may_reach_the_bar_are_compared_in_full(monkeypatch):
+    compared = []
+
+    def ratio(a, b):
+        compared.append((a, b))
+        return difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
+
+    monkeypatch.setattr(similarity, "ratio", ratio)
+    random.seed(5)
+    words = ["".join(random.choices("abcde", k=random.randint(0, 12))) for _ in range(1000)]
+    others = random.sample(words, len(words))
+    scores = similarity.ratio_from(pd.Series(words), pd.Series(others), pd.Series([0.7] * len(words)))
+    for a, b, score in zip(words, others, scores):
+        expected = difflib.SequenceMatcher(None, a, b, autojunk=False).ratio()
+        assert score == expected or (score == 0 and expected < 0.7)
+    assert 0 < len(compared) < len(words) / 2
