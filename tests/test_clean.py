@@ -9,6 +9,7 @@ from conftest import assert_same_rows
 from tendero import api
 from tendero.operators import clean, quality
 from tendero.plans.layer import CleanLayer
+from tendero.sources.raw import RAW_SCHEMAS, SELLIN_LAYOUTS
 
 RAW = ["client_master", "product_master", "opening_stock", "sales_budget", "sellin_a",
        "sellin_b", "sellin_c", "sellout_a", "sellout_b"]
@@ -95,3 +96,33 @@ def test_sales_rows_are_not_sorted_to_find_their_client(spark):
     products = spark.createDataFrame([(1, 0.5)], "sku long, peso_kg double")
     plan = clean.resolve_and_weigh(rows, mapping, products)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def sales_folder():
+    """A reader of made-up masters, stock, budget and sales, the same for every folder."""
+    rows = {"client_master": [("C0000001", "Uno", "Norte", "Sur", None, None, None)],
+            "product_master": [(7, "Queso", 0.5, "UND", None, "Q", "QUESOS", None, "M", None)],
+            "sellin_a": [("1/2/2025", "uno", "SKU-7", 3.0, None, 30.0, None, "a.csv"),
+                         ("1/2/2025", "UNO", "7.0", 3.0, None, 30.0, None, "a.csv"),
+                         ("2/3/2025", "Uno", "sku 8", 1.0, None, 9.0, None, "a.csv"),
+                         ("31/2/2025", "Uno", "7", 1.0, None, 5.0, None, "a.csv"),
+                         ("3/3/2025", "Uno", None, 1.0, None, 9.0, None, "a.csv")],
+            "sales_budget": [("2025-02-01", "Uno", "Norte", "QUESOS", 60.0, 3.0)]}
+    return lambda spark, root, name: spark.createDataFrame(rows.get(name, []), RAW_SCHEMAS[name])
+
+
+def test_each_sku_text_is_read_once_for_all_sales_rows(spark):
+    layer = CleanLayer(spark, "unused", reader=sales_folder())
+    assert [(r.sku, r.valor_venta) for r in layer.sellin.orderBy("valor_venta").collect()] == [(7, 5.0), (7, 30.0)]
+    assert {(r.sku_texto, r.sku) for r in layer.quarantine.collect()} == {("sku 8", 8), (None, None)}
+    assert layer.with_skus(SELLIN_LAYOUTS)._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 0
+
+
+def test_a_short_name_mapping_leaves_the_sales_rows_where_they_are(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0, None)],
+                                 "cliente_texto string, sku long, unidades_vendidas double, fecha_factura date")
+    mapping = spark.createDataFrame([("a", "C0000001")], "raw_value string, cliente_id string")
+    products = spark.createDataFrame([(1, 0.5)], "sku long, peso_kg double")
+    weighed = clean.resolve_and_weigh(rows, mapping, products, few_texts=True)
+    assert "hashpartitioning" not in weighed._jdf.queryExecution().executedPlan().toString()
+    assert [r.cliente_id for r in weighed.collect()] == ["C0000001"]
