@@ -7,7 +7,7 @@ import pytest
 
 from conftest import assert_same_rows
 from tendero import api
-from tendero.operators import clean, quality
+from tendero.operators import budget, clean, quality
 from tendero.plans.layer import CleanLayer
 from tendero.sources.raw import RAW_SCHEMAS, SELLIN_LAYOUTS
 
@@ -126,3 +126,13 @@ def test_a_short_name_mapping_leaves_the_sales_rows_where_they_are(spark):
     weighed = clean.resolve_and_weigh(rows, mapping, products, few_texts=True)
     assert "hashpartitioning" not in weighed._jdf.queryExecution().executedPlan().toString()
     assert [r.cliente_id for r in weighed.collect()] == ["C0000001"]
+
+
+def test_a_report_does_not_store_all_reporting_rows_first(spark):
+    layer = CleanLayer(spark, "unused", reader=sales_folder())
+    report = budget.budget_contribution(layer.reporting, layer.budget).collect()
+    direct = layer.reporting.collect()
+    assert not any("/reporting/" in f for f in layer.reporting.inputFiles())
+    assert len(direct) == 1 and direct == layer.loaded.collect()
+    assert all("/reporting/" in f for f in layer.reporting.inputFiles())
+    assert report == budget.budget_contribution(layer.reporting, layer.budget).collect()
