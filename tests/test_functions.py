@@ -49,6 +49,20 @@ def test_derived_kilos_round_half_even(spark):
     assert got == [7.62, 8.88, 0.3, 2.62, None, None]
 
 
+def test_derived_kilos_of_whole_units_need_no_decimals(spark):
+    rows = spark.range(1, 4001).select((F.col("id") - 2000).cast("double").alias("u"), F.col("id").alias("g"))
+    decimals = F.bround(F.col("u").cast("decimal(24,8)") * F.col("w").cast("decimal(24,8)"), 2).cast("double")
+    got = rows.withColumn("w", F.col("g") / 1000).select(derived_kilos(F.col("u"), F.col("w")).alias("k"),
+                                                         decimals.alias("exact"))
+    assert got.where("string(k) != string(exact)").count() == 0
+    odd = spark.createDataFrame([(1.5, 0.25), (3.0, 0.0125), (2e7, 0.125), (-0.0, 0.5)], "u double, w double")
+    assert [str(r[0]) for r in odd.select(derived_kilos(F.col("u"), F.col("w"))).collect()] == [
+        "0.38", "0.04", "2500000.0", "0.0"]
+    # decimals are left to the rows that need them
+    plan = got.select("k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan and "rint" in plan.lower()
+
+
 def test_days_on_hand_rules_and_status(spark):
     df = spark.createDataFrame([(0.0, 0.0), (10.0, 60.0), (5.0, 0.0)], "c double, o double")
     got = df.select(monthly_doh(F.col("c"), F.col("o")), daily_doh(F.col("c"), F.col("o")),
