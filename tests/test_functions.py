@@ -37,6 +37,13 @@ def test_null_tokens_and_plain_decimals(spark):
     assert [r[1] for r in got] == [None, None, None, None, None, None, 3.0, -2.0, None]
 
 
+def test_long_text_is_no_null_token_whatever_its_case(spark):
+    texts = [None, "", " \u0020", "na", " NaN ", "null", "None", "nulls", "n/a n/a", "Ejecutivo 001"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(null_if_token(F.col("t")).alias("t"))
+    assert [r.t for r in rows.collect()] == [None] * 7 + ["nulls", "n/a n/a", "Ejecutivo 001"]
+    assert "length(trim(" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_name_normalisation_keeps_accents(spark):
     df = spark.createDataFrame([("  Tienda Dalómon  Verma ",)], "t string")
     assert df.select(normalise_name(F.col("t"))).first()[0] == "tiendadalómonverma"
